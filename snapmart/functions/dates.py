@@ -88,7 +88,7 @@ def bound_to_date(text: Column | str) -> Column:
     m = F.regexp_extract(t, BOUND_REGEX, 2).try_cast("int")
     d = F.regexp_extract(t, BOUND_REGEX, 3).try_cast("int")
     as_text = F.format_string("%04d%02d%02d", y, m, d)
-    return F.when(ok, F.try_to_date(as_text, F.lit("yyyyMMdd")))
+    return F.when(ok, F.try_to_date(as_text, "yyyyMMdd"))
 
 
 def execution_time(run_type: Column | str, logical_date: Column | str) -> Column:

@@ -133,4 +133,4 @@ def day_text(date: Column | str) -> Column:
 
 def day_text_to_date(day: Column | str) -> Column:
     """yyyyMMdd text as a ``date``; null when it is not a valid day."""
-    return F.try_to_date(_col(day), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(day), "yyyyMMdd")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapmart.functions.stamps import date_key_to_long, parse_started_at, stamp_to_wallclock
 from snapmart.operators.merge import fold_updates, upsert
@@ -80,10 +79,18 @@ def upsert_dimension_days(
     *,
     newer_by: str | None = None,
 ) -> None:
-    """Upsert staged days into a dimension; the table is replaced in one commit."""
-    staged_table, _, _ = DIMENSIONS[dimension]
+    """Upsert staged days into a dimension; the table is replaced in one commit.
+
+    One day is merged as it was staged (so a repeated key is rejected);
+    several days are first folded into their net update.
+    """
+    staged_table, key, _ = DIMENSIONS[dimension]
     staged = read_staged(spark, zones, staged_table, days)
-    merged = merged_dimension(warehouse.read(dimension), staged, dimension, newer_by=newer_by)
+    if len(set(days)) == 1:
+        update = staged_update_rows(staged, dimension)
+    else:
+        update = dimension_update(staged, dimension)
+    merged = upsert(warehouse.read(dimension), update, key, newer_by=newer_by)
     warehouse.replace(dimension, merged)
 
 
@@ -106,20 +113,18 @@ def load_fact_days(
         raise ValueError(f"unknown load mode {mode!r}")
 
 
-def create_warehouse_tables(
-    warehouse: Warehouse,
-    *,
-    games_dim: DataFrame | None = None,
-    streamers_dim: DataFrame | None = None,
-    streams_fct: DataFrame | None = None,
-) -> None:
-    """Create the three warehouse tables that do not exist, from initial rows."""
-    if not warehouse.exists("games_dim"):
-        warehouse.create_dimension("games_dim", GAMES_DIM, games_dim)
-    if not warehouse.exists("streamers_dim"):
-        warehouse.create_dimension("streamers_dim", STREAMERS_DIM, streamers_dim)
-    if not warehouse.exists("streams_fct"):
-        warehouse.create_fact("streams_fct", STREAMS_FCT, ["snapshot_date"], streams_fct)
+def create_warehouse_tables(warehouse: Warehouse, initial: dict[str, DataFrame | None]) -> None:
+    """Create the named warehouse tables that do not exist yet, from initial rows.
+
+    A table mapped to None starts empty.
+    """
+    for name, rows in initial.items():
+        if warehouse.exists(name):
+            continue
+        if name == "streams_fct":
+            warehouse.create_fact(name, STREAMS_FCT, ["snapshot_date"], rows)
+        else:
+            warehouse.create_dimension(name, DIMENSION_SCHEMAS[name], rows)
 
 
 def read_fact(warehouse: Warehouse, table: str = "streams_fct") -> DataFrame:
@@ -138,6 +143,3 @@ def staged_update_rows(staged: DataFrame, dimension: str) -> DataFrame:
         *column_names(DIMENSION_SCHEMAS[dimension])
     )
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

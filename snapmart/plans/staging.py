@@ -173,3 +173,21 @@ def stage_days(
 
 def staged_columns(table: str) -> list[str]:
     return column_names(STAGED_TABLES[table])
+
+
+# --- jobs over a folder of tables -----------------------------------------
+
+# Days read by the date-scan job.
+SCAN_DAYS = ("20260205", "20260214", "20260227")
+
+
+def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw streams without page-overlap repeats, every raw column kept."""
+    return observations(read_table(spark, f"{tables_dir.rstrip('/')}/raw_streams.parquet", RAW_STREAMS))
+
+
+def scan_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw stream rows of three chosen days; a day without rows is an error."""
+    return scan_by_date(
+        spark, f"{tables_dir.rstrip('/')}/raw_streams.parquet", list(SCAN_DAYS), RAW_STREAMS, label="raw_streams"
+    )

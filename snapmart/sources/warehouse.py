@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from snapmart.sources.sinks import DYNAMIC
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -46,7 +45,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -95,6 +94,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``rows``; others stay."""
-        rows.select(*self.columns(table)).write.options(**DYNAMIC).insertInto(self.name(table), overwrite=True)
+        """Overwrite exactly the partitions present in ``rows``; others stay.
+
+        ``insertInto`` takes the overwrite mode from the session, not from a
+        writer option, so dynamic mode is set for the duration of the insert.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(self.name(table))
