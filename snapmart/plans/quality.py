@@ -111,22 +111,23 @@ def poll_coverage(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def raw_files(raw_streams: DataFrame, raw_games: DataFrame) -> DataFrame:
-    """One row per landed raw file: table, file, stamp, landing time, rows, distinct ids."""
-
-    def per_file(df: DataFrame, table: str) -> DataFrame:
-        return (
-            df.groupBy("source_file")
-            .agg(
-                F.min("snapshot_datetime").alias("snapshot_datetime"),
-                F.max("landed_at").alias("landed_at"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct("id").alias("distinct_ids"),
-            )
-            .select(F.lit(table).alias("table_name"), "*")
+def file_summary(df: DataFrame, table: str) -> DataFrame:
+    """One row per raw file of one table: stamp, landing time, rows, distinct ids."""
+    return (
+        df.groupBy("source_file")
+        .agg(
+            F.min("snapshot_datetime").alias("snapshot_datetime"),
+            F.max("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
         )
+        .select(F.lit(table).alias("table_name"), "*")
+    )
+
 
-    return per_file(raw_streams, "raw_streams").unionByName(per_file(raw_games, "raw_games"))
+def raw_files(raw_streams: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """One row per landed raw file of either table."""
+    return file_summary(raw_streams, "raw_streams").unionByName(file_summary(raw_games, "raw_games"))
 
 
 def run_deadline_micros(stamp: str = "snapshot_datetime") -> F.Column:
@@ -147,7 +148,7 @@ def late_file_report(files: DataFrame) -> DataFrame:
     )
 
 
-def landing_report(files: DataFrame) -> DataFrame:
+def landing_report(files: DataFrame, *keep: str) -> DataFrame:
     """Per raw file: rows, repeated rows, landing time and delay after its stamp."""
     delay = F.unix_seconds("landed_at") - F.unix_seconds(stamp_to_instant("snapshot_datetime"))
     return files.select(
@@ -157,6 +158,7 @@ def landing_report(files: DataFrame) -> DataFrame:
         (F.col("row_count") - F.col("distinct_ids")).alias("repeated_rows"),
         "landed_at",
         delay.cast("bigint").alias("delay_seconds"),
+        *keep,
     )
 
 
