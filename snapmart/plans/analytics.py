@@ -128,10 +128,15 @@ def streamer_activity(raw_streams: DataFrame) -> DataFrame:
 
 
 def broadcast_sessions(raw_streams: DataFrame) -> DataFrame:
-    """Per broadcast: first and last poll seen, observations, peak viewers, categories."""
+    """Per broadcast: first and last poll seen, observations, peak viewers, categories.
+
+    A broadcast has at most one observation per poll, so clustering the rows
+    by ``id`` once serves the deduplication, the aggregation and the distinct
+    category count without a second shuffle.
+    """
     first = F.min_by(F.struct("user_id", "started_at"), "snapshot_datetime")
     return (
-        observations(raw_streams)
+        observations(raw_streams, cluster_by=["id"])
         .groupBy("id")
         .agg(
             first.alias("first"),

@@ -49,8 +49,15 @@ def with_snapshot_date(df: DataFrame, stamp: str = "snapshot_datetime") -> DataF
     return df.withColumn("snapshot_date", snapshot_date_of(stamp))
 
 
-def observations(raw_streams: DataFrame) -> DataFrame:
-    """Raw streams without repeats: one row per (id, stamp), the earliest arrival."""
+def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Raw streams without repeats: one row per (id, stamp), the earliest arrival.
+
+    ``cluster_by`` (a subset of the key, e.g. ``["id"]``) hash-partitions the
+    rows once so that a later aggregation on those columns reuses the
+    partitioning instead of shuffling again.
+    """
+    if cluster_by:
+        raw_streams = raw_streams.repartition(*cluster_by)
     return keep_first(raw_streams, OBSERVATION_KEY)
 
 

@@ -24,11 +24,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions.
 
-    Rows are clustered by the partition columns within each task so that a
-    task writes one file per partition value it holds.
+    A ``rebalance`` on the partition columns lets adaptive execution size the
+    write tasks: a small day goes to one task (one file), a large day is
+    split into tasks of the advisory partition size, so neither tiny files
+    nor one giant task per day are produced.
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .options(**DYNAMIC)
         .partitionBy(*partition_by)
