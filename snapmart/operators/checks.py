@@ -75,28 +75,53 @@ def validate_days(
 ) -> None:
     """Fail unless every requested day has rows and every row is correctly dated.
 
-    ``raw`` holds the rows scanned for ``days``. One aggregate per day gives
-    presence and misdated-row counts in a single pass. Without a source file
-    column, a row is checked against the day it was selected for.
+    A row's expected day is the date in its file name, else the day folder it
+    was read from (``file_day``), else its own stamp day. One aggregate per
+    expected day gives presence and misdated-row counts in a single pass.
     """
     day_col = snapshot_date_of(stamp)
+    candidates = []
     if source_file is not None and source_file in raw.columns:
-        expected = F.coalesce(file_date_of(source_file), day_col)
-    else:
-        expected = day_col
+        candidates.append(file_date_of(source_file))
+    if "file_day" in raw.columns:
+        candidates.append(F.col("file_day"))
+    candidates.append(day_col)
+    expected = F.coalesce(*candidates)
     per_day = (
         raw.select(expected.alias("day"), day_col.alias("stamp_day"))
         .groupBy("day")
-        .agg(F.count(F.when(~F.col("stamp_day").eqNullSafe(F.col("day")), F.lit(1))).alias("bad"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(~F.col("stamp_day").eqNullSafe(F.col("day")), F.lit(1))).alias("bad"),
+        )
         .collect()
     )
-    absent = missing_days(days, (r["day"] for r in per_day))
-    if absent:
-        raise MissingDatesError(f"{label}: no raw data for day(s) {', '.join(absent)}")
     bad = sorted((r["day"] or "<null>", r["bad"]) for r in per_day if r["bad"])
     if bad:
         shown = ", ".join(f"{d} ({n} rows)" for d, n in bad)
         raise MisdatedRowsError(f"{label}: rows stamped with another date in {shown}")
+    absent = missing_days(days, (r["day"] for r in per_day))
+    if absent:
+        raise MissingDatesError(f"{label}: no raw data for day(s) {', '.join(absent)}")
+
+
+def validation_rows(raw: DataFrame, days: Sequence[str], stamp: str = "snapshot_datetime") -> DataFrame:
+    """The rows to validate for ``days``: stamped on one of them or landed in one of their files.
+
+    Only the stamp, the file name and the day folder are read. In a raw zone
+    laid out by day the day folder prunes the scan; otherwise every row's
+    two columns are read, since a misdated row is found by its file's date.
+    """
+    wanted = sorted(set(days))
+    if "snapshot_date" in raw.columns:
+        return raw.where(F.col("snapshot_date").isin(wanted)).select(
+            stamp, *(["source_file"] if "source_file" in raw.columns else []), F.col("snapshot_date").alias("file_day")
+        )
+    cond = snapshot_date_of(stamp).isin(wanted)
+    if "source_file" in raw.columns:
+        cond = cond | file_date_of("source_file").isin(wanted)
+        return raw.select(stamp, "source_file").where(cond)
+    return raw.select(stamp).where(cond)
 
 
 def require_days(present_days: DataFrame, days: Sequence[str], label: str, day_col: str = "snapshot_date") -> None:

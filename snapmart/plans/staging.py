@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapmart.functions.stamps import snapshot_date_of
-from snapmart.operators.checks import validate_days
+from snapmart.operators.checks import validate_days, validation_rows
 from snapmart.operators.dedup import keep_first, latest_per_key
 from snapmart.schemas import (
     RAW_GAMES,
@@ -134,6 +135,14 @@ def scan_raw(spark: SparkSession, zones: Zones, table: str, days: Sequence[str])
     return scan_by_date(spark, path, days, schema, day_partitioned=zones.day_partitioned, require=False)
 
 
+def validation_scan(spark: SparkSession, zones: Zones, table: str, days: Sequence[str]) -> DataFrame:
+    """The stamp and file columns of every raw row stamped on, or landed in a file of, ``days``."""
+    path, schema = (zones.raw_streams, RAW_STREAMS) if table == "raw_streams" else (zones.raw_games, RAW_GAMES)
+    if zones.day_partitioned:
+        schema = T.StructType(schema.fields + [T.StructField("snapshot_date", T.StringType(), True)])
+    return validation_rows(read_table(spark, path, schema), days)
+
+
 def stage_days(
     spark: SparkSession,
     zones: Zones,
@@ -155,10 +164,12 @@ def stage_days(
     games = streams = None
     if want_games:
         games = raw_games if raw_games is not None else scan_raw(spark, zones, "raw_games", days)
-        validate_days(games, days, "raw_games")
+        check = games if raw_games is not None else validation_scan(spark, zones, "raw_games", days)
+        validate_days(check, days, "raw_games")
     if want_streams:
         streams = raw_streams if raw_streams is not None else scan_raw(spark, zones, "raw_streams", days)
-        validate_days(streams, days, "raw_streams")
+        check = streams if raw_streams is not None else validation_scan(spark, zones, "raw_streams", days)
+        validate_days(check, days, "raw_streams")
 
     if want_games:
         write_daily_partition(staged_games(games), zones.staged_path("games"))
