@@ -134,3 +134,15 @@ def day_text(date: Column | str) -> Column:
 def day_text_to_date(day: Column | str) -> Column:
     """yyyyMMdd text as a ``date``; null when it is not a valid day."""
     return F.try_to_date(_col(day), "yyyyMMdd")
+
+
+def timestamp_from_nanos(nanos: Column | str) -> Column:
+    """Epoch nanoseconds (as read with ``spark.sql.legacy.parquet.nanosAsLong``)
+    as a microsecond ``timestamp``, the precision Spark stores."""
+    n = _col(nanos)
+    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("bigint"))
+
+
+def prefer_new_value(new: Column | str, old: Column | str) -> Column:
+    """The new value, or the old one when the new is null."""
+    return F.coalesce(_col(new), _col(old))

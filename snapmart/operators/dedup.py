@@ -56,6 +56,16 @@ def latest_per_key(
     )
 
 
+def sort_newest_first(df: DataFrame, stamp: str = "snapshot_datetime", within: Sequence[str] = ()) -> DataFrame:
+    """Order rows newest stamp first (nulls last) inside each task, for writing.
+
+    ``within`` columns (e.g. the day partition column) come first, so the
+    ordering also serves a partitioned writer without another sort. A global
+    ``orderBy`` is only for display; files need no total order.
+    """
+    return df.sortWithinPartitions(*within, F.col(stamp).desc_nulls_last())
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of every exactly repeated row (nulls equal, arrays by element)."""
     return df.dropDuplicates()

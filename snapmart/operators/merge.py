@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapmart.functions.stamps import prefer_new_value
+
 _IN_TARGET = "__snapmart_in_target"
 _IN_UPDATE = "__snapmart_in_update"
 
@@ -102,9 +104,9 @@ def merge_coalesce(
     for c in cols:
         old, new = F.col(f"t.{c}"), _incoming(F.col(f"u.{c}"), types[c])
         if c == key:
-            value = F.coalesce(new, old)
+            value = prefer_new_value(new, old)
         else:
-            value = F.when(applies, F.coalesce(new, old)).otherwise(old)
+            value = F.when(applies, prefer_new_value(new, old)).otherwise(old)
         out.append(value.alias(c))
     return joined.select(*out)
 

@@ -207,6 +207,25 @@ def tag_usage(raw_streams: DataFrame) -> DataFrame:
     )
 
 
+def category_changes(raw_streams: DataFrame) -> DataFrame:
+    """Every poll at which a broadcast is seen under another category than at its previous poll.
+
+    The window is partitioned by broadcast, whose observations are bounded by
+    the number of polls, and the rows are clustered by broadcast once.
+    """
+    w = Window.partitionBy("id").orderBy("snapshot_datetime")
+    obs = observations(raw_streams, cluster_by=["id"]).select(
+        "id", "user_id", "snapshot_datetime", "game_id", F.lag("game_id").over(w).alias("previous_game_id")
+    )
+    return obs.where(~F.col("previous_game_id").eqNullSafe(F.col("game_id")) & F.col("previous_game_id").isNotNull()).select(
+        F.col("id").alias("stream_id"),
+        "user_id",
+        "snapshot_datetime",
+        "previous_game_id",
+        F.col("game_id").alias("new_game_id"),
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -254,3 +273,8 @@ def tag_usage_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day broadcast and observation counts of every tag."""
     return tag_usage(read_named(spark, tables_dir, "raw_streams"))
 
+
+
+def category_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category changes of broadcasts between consecutive polls."""
+    return category_changes(read_named(spark, tables_dir, "raw_streams"))

@@ -148,6 +148,27 @@ def late_file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def late_share(raw_streams: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """Per raw table and stamp day: rows, rows landed after the day's scheduled run, and their share."""
+
+    def per_day(df: DataFrame, table: str) -> DataFrame:
+        late = F.unix_micros("landed_at") > run_deadline_micros()
+        return (
+            df.select(stamp_day_prefix("snapshot_datetime").alias("snapshot_date"), late.alias("late"))
+            .groupBy("snapshot_date")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("late"), F.lit(1))).alias("late_rows"))
+            .select(
+                F.lit(table).alias("table_name"),
+                "snapshot_date",
+                "row_count",
+                "late_rows",
+                (F.col("late_rows") / F.col("row_count")).alias("late_share"),
+            )
+        )
+
+    return per_day(raw_streams, "raw_streams").unionByName(per_day(raw_games, "raw_games"))
+
+
 def landing_report(files: DataFrame, *keep: str) -> DataFrame:
     """Per raw file: rows, repeated rows, landing time and delay after its stamp."""
     delay = F.unix_seconds("landed_at") - F.unix_seconds(stamp_to_instant("snapshot_datetime"))
@@ -246,3 +267,8 @@ def parse_snapshot_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_started_at_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every broadcast start text as the stored wall clock."""
     return started_at_values(read_named(spark, tables_dir, "raw_streams"))
+
+
+def late_rows_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw table and day, how much of the day its scheduled run could not see."""
+    return late_share(*_raw(spark, tables_dir))

@@ -181,7 +181,7 @@ def stage_days(
             deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "streams_fct" in tables:
-                write_daily_partition(staged_streams_fct(deduped), zones.staged_path("streams_fct"))
+                write_daily_partition(staged_streams_fct(deduped), zones.staged_path("streams_fct"), newest_first=True)
             if "streamers" in tables:
                 write_daily_partition(staged_streamers(deduped), zones.staged_path("streamers"))
         finally:

@@ -36,6 +36,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+def union_snapshots(frames: Sequence[DataFrame], schema: T.StructType | None = None) -> DataFrame:
+    """UNION ALL of snapshot frames by column name; a missing column becomes null.
+
+    With ``schema`` the result is cast to the declared types, so frames whose
+    all-null columns were written with another type still line up.
+    """
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    if schema is not None:
+        out = out.select(
+            *[
+                (F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    return out
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Spark writer option replacing only the partitions present in the written data.
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -21,26 +22,36 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    order_within: Sequence[Column] = (),
+) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions.
 
     A ``rebalance`` on the partition columns lets adaptive execution size the
     write tasks: a small day goes to one task (one file), a large day is
     split into tasks of the advisory partition size, so neither tiny files
-    nor one giant task per day are produced.
+    nor one giant task per day are produced. ``order_within`` orders the rows
+    inside each file.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .options(**DYNAMIC)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def write_daily_partition(df: DataFrame, path: str, day_col: str = "snapshot_date") -> None:
-    """Write staged rows by day; rerunning a day replaces only that day's folder."""
-    write_partitions(df, path, [day_col])
+    rows = df.hint("rebalance", *partition_by)
+    if order_within:
+        rows = rows.sortWithinPartitions(*partition_by, *order_within)
+    rows.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(path)
+
+
+def write_daily_partition(
+    df: DataFrame, path: str, day_col: str = "snapshot_date", *, newest_first: bool = False
+) -> None:
+    """Write staged rows by day; rerunning a day replaces only that day's folder.
+
+    With ``newest_first`` the rows of each file are ordered by stamp, newest
+    first, nulls last.
+    """
+    order = [F.col("snapshot_datetime").desc_nulls_last()] if newest_first else []
+    write_partitions(df, path, [day_col], order)
 
 
 def land_snapshot(df: DataFrame, path: str) -> None:

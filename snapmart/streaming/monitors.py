@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,7 +59,7 @@ class DayReport:
 
     def landed(self, table: str, days: list[str]) -> DataFrame:
         source = next(s for s in self.sources if s.table_name == table)
-        return select_days(read_table(self.spark, source.path, source.schema), days)
+        return select_days(read_table(self.spark, source.path, source.batch_schema()), days)
 
     def compute(self, days: dict[str, list[str]]) -> DataFrame:
         raise NotImplementedError
@@ -134,11 +133,19 @@ class Leaderboard(DayReport):
         return read_table(self.spark, self.output, LEADERBOARD).drop("snapshot_date")
 
 
-def landing_monitor(spark: SparkSession, raw_streams: str, raw_games: str, output: str) -> LandingMonitor:
-    return LandingMonitor(
-        spark, [RawSource("raw_streams", raw_streams, RAW_STREAMS), RawSource("raw_games", raw_games, RAW_GAMES)], output
-    )
+def landing_monitor(
+    spark: SparkSession, raw_streams: str, raw_games: str, output: str, *, day_partitioned: bool = False
+) -> LandingMonitor:
+    """The landing monitor over two raw zone folders, kept at ``output``."""
+    sources = [
+        RawSource("raw_streams", raw_streams, RAW_STREAMS, day_partitioned),
+        RawSource("raw_games", raw_games, RAW_GAMES, day_partitioned),
+    ]
+    return LandingMonitor(spark, sources, output)
 
 
-def leaderboard(spark: SparkSession, raw_streams: str, output: str, top_n: int = 10) -> Leaderboard:
-    return Leaderboard(spark, [RawSource("raw_streams", raw_streams, RAW_STREAMS)], output, top_n)
+def leaderboard(
+    spark: SparkSession, raw_streams: str, output: str, top_n: int = 10, *, day_partitioned: bool = False
+) -> Leaderboard:
+    """The per-poll leaderboard over a raw streams folder, kept at ``output``."""
+    return Leaderboard(spark, [RawSource("raw_streams", raw_streams, RAW_STREAMS, day_partitioned)], output, top_n)

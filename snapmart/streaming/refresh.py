@@ -51,9 +51,12 @@ class WarehouseRefresh:
     load_fact: bool = True
 
     def sources(self) -> list[RawSource]:
-        out = [RawSource("raw_games", self.zones.raw_games, RAW_GAMES)] if "games_dim" in self.dimensions else []
+        layout = self.zones.day_partitioned
+        out = []
+        if "games_dim" in self.dimensions:
+            out.append(RawSource("raw_games", self.zones.raw_games, RAW_GAMES, layout))
         if "streamers_dim" in self.dimensions or self.load_fact:
-            out.append(RawSource("raw_streams", self.zones.raw_streams, RAW_STREAMS))
+            out.append(RawSource("raw_streams", self.zones.raw_streams, RAW_STREAMS, layout))
         return out
 
     def prepare(self) -> None:

@@ -26,6 +26,13 @@ class RawSource:
     table_name: str
     path: str
     schema: T.StructType
+    day_partitioned: bool = False
+
+    def batch_schema(self) -> T.StructType:
+        """The schema for batch reads, with the day folder column when laid out by day."""
+        if not self.day_partitioned:
+            return self.schema
+        return T.StructType(self.schema.fields + [T.StructField("snapshot_date", T.StringType(), True)])
 
 
 def landed_rows(spark: SparkSession, source: RawSource, max_files_per_trigger: int | None = None) -> DataFrame:

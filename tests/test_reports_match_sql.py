@@ -21,6 +21,8 @@ REPORTS = {
     "fact_duplicate_days": quality.fact_duplicate_days,
     "parse_snapshot_stamps": quality.parse_snapshot_stamps,
     "parse_started_at": quality.parse_started_at_values,
+    "category_switches": analytics.category_switches,
+    "late_rows_per_day": quality.late_rows_per_day,
 }
 
 
