@@ -66,19 +66,7 @@ def missing_days(requested: Iterable[str], present: Iterable[str | None]) -> lis
     return sorted({d for d in requested if d not in have})
 
 
-def validate_days(
-    raw: DataFrame,
-    days: Sequence[str],
-    label: str,
-    stamp: str = "snapshot_datetime",
-    source_file: str | None = "source_file",
-) -> None:
-    """Fail unless every requested day has rows and every row is correctly dated.
-
-    A row's expected day is the date in its file name, else the day folder it
-    was read from (``file_day``), else its own stamp day. One aggregate per
-    expected day gives presence and misdated-row counts in a single pass.
-    """
+def _per_day_counts(raw: DataFrame, stamp: str, source_file: str | None) -> DataFrame:
     day_col = snapshot_date_of(stamp)
     candidates = []
     if source_file is not None and source_file in raw.columns:
@@ -87,22 +75,50 @@ def validate_days(
         candidates.append(F.col("file_day"))
     candidates.append(day_col)
     expected = F.coalesce(*candidates)
-    per_day = (
+    return (
         raw.select(expected.alias("day"), day_col.alias("stamp_day"))
         .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(~F.col("stamp_day").eqNullSafe(F.col("day")), F.lit(1))).alias("bad"),
-        )
-        .collect()
+        .agg(F.count(F.when(~F.col("stamp_day").eqNullSafe(F.col("day")), F.lit(1))).alias("bad"))
     )
-    bad = sorted((r["day"] or "<null>", r["bad"]) for r in per_day if r["bad"])
-    if bad:
-        shown = ", ".join(f"{d} ({n} rows)" for d, n in bad)
-        raise MisdatedRowsError(f"{label}: rows stamped with another date in {shown}")
-    absent = missing_days(days, (r["day"] for r in per_day))
-    if absent:
-        raise MissingDatesError(f"{label}: no raw data for day(s) {', '.join(absent)}")
+
+
+def validate_tables(
+    tables: dict[str, DataFrame],
+    days: Sequence[str],
+    stamp: str = "snapshot_datetime",
+    source_file: str | None = "source_file",
+) -> None:
+    """Fail unless, in every table, each requested day has rows and every row is correctly dated.
+
+    A row's expected day is the date in its file name, else the day folder it
+    was read from (``file_day``), else its own stamp day. The tables are
+    checked together by one aggregate with at most one row per table and day.
+    """
+    parts = [_per_day_counts(df, stamp, source_file).select(F.lit(label).alias("label"), "*") for label, df in tables.items()]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    rows = combined.collect()
+    for label in tables:
+        per_day = [r for r in rows if r["label"] == label]
+        bad = sorted((r["day"] or "<null>", r["bad"]) for r in per_day if r["bad"])
+        if bad:
+            shown = ", ".join(f"{d} ({n} rows)" for d, n in bad)
+            raise MisdatedRowsError(f"{label}: rows stamped with another date in {shown}")
+        absent = missing_days(days, (r["day"] for r in per_day))
+        if absent:
+            raise MissingDatesError(f"{label}: no raw data for day(s) {', '.join(absent)}")
+
+
+def validate_days(
+    raw: DataFrame,
+    days: Sequence[str],
+    label: str,
+    stamp: str = "snapshot_datetime",
+    source_file: str | None = "source_file",
+) -> None:
+    """Fail unless every requested day has rows and every row is correctly dated."""
+    validate_tables({label: raw}, days, stamp, source_file)
 
 
 def validation_rows(raw: DataFrame, days: Sequence[str], stamp: str = "snapshot_datetime") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmart.functions.stamps import snapshot_date_of
-from snapmart.operators.checks import validate_days, validation_rows
+from snapmart.operators.checks import validate_tables, validation_rows
 from snapmart.operators.dedup import keep_first, latest_per_key
 from snapmart.schemas import (
     RAW_GAMES,
@@ -162,14 +162,15 @@ def stage_days(
     want_games = "games" in tables
     want_streams = any(t in tables for t in ("streamers", "streams_fct"))
     games = streams = None
+    checks = {}
     if want_games:
         games = raw_games if raw_games is not None else scan_raw(spark, zones, "raw_games", days)
-        check = games if raw_games is not None else validation_scan(spark, zones, "raw_games", days)
-        validate_days(check, days, "raw_games")
+        checks["raw_games"] = games if raw_games is not None else validation_scan(spark, zones, "raw_games", days)
     if want_streams:
         streams = raw_streams if raw_streams is not None else scan_raw(spark, zones, "raw_streams", days)
-        check = streams if raw_streams is not None else validation_scan(spark, zones, "raw_streams", days)
-        validate_days(check, days, "raw_streams")
+        checks["raw_streams"] = streams if raw_streams is not None else validation_scan(spark, zones, "raw_streams", days)
+    if checks:
+        validate_tables(checks, days)
 
     if want_games:
         write_daily_partition(staged_games(games), zones.staged_path("games"))
