@@ -56,38 +56,51 @@ def game_viewership(raw_streams: DataFrame) -> DataFrame:
     Peak is the largest per-poll total of the category that day; average is
     the total divided by all polls of the day, including polls where the
     category was not live.
+
+    One deduplication feeds one ``GROUPING SETS`` aggregation: per poll (for
+    totals and the peak), per broadcast and per streamer (for the distinct
+    counts) within each day and category. Both levels are partial
+    aggregations, so the hot category is spread over polls, broadcasts and
+    streamers before any shuffle.
     """
-    obs = _daily(observations(raw_streams))
-    totals = obs.groupBy("snapshot_date", "game_id").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("id").alias("streams"),
-        F.count_distinct("user_id").alias("streamers"),
-        F.sum("viewer_count").alias("total_viewers"),
+    keys = ["snapshot_date", "game_id"]
+    per_poll, per_stream, per_user = 3, 5, 6  # grouping_id of each set over (day, game, stamp, id, user)
+    sets = (
+        _daily(observations(raw_streams))
+        .groupingSets(
+            [keys + ["snapshot_datetime"], keys + ["id"], keys + ["user_id"]],
+            *keys,
+            "snapshot_datetime",
+            "id",
+            "user_id",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("viewer_count").alias("viewers"),
+            F.grouping_id().alias("gid"),
+        )
     )
-    peaks = (
-        obs.groupBy("snapshot_date", "game_id", "snapshot_datetime")
-        .agg(F.sum("viewer_count").alias("poll_viewers"))
-        .groupBy("snapshot_date", "game_id")
-        .agg(F.max("poll_viewers").alias("peak_viewers"))
+    gid = F.col("gid")
+    summary = sets.groupBy(*keys).agg(
+        F.sum(F.when(gid == per_poll, F.col("n"))).alias("observations"),
+        F.count(F.when((gid == per_stream) & F.col("id").isNotNull(), F.lit(1))).alias("streams"),
+        F.count(F.when((gid == per_user) & F.col("user_id").isNotNull(), F.lit(1))).alias("streamers"),
+        F.sum(F.when(gid == per_poll, F.col("viewers"))).alias("total_viewers"),
+        F.max(F.when(gid == per_poll, F.col("viewers"))).alias("peak_viewers"),
     )
     polls = (
         raw_streams.select(stamp_day_prefix("snapshot_datetime").alias("snapshot_date"), "snapshot_datetime")
         .groupBy("snapshot_date")
         .agg(F.count_distinct("snapshot_datetime").alias("polls"))
     )
-    keys = ["snapshot_date", "game_id"]
-    return (
-        totals.join(peaks, keys)
-        .join(polls, "snapshot_date", "left")
-        .select(
-            *keys,
-            "observations",
-            "streams",
-            "streamers",
-            "total_viewers",
-            "peak_viewers",
-            (F.col("total_viewers") / F.col("polls")).alias("avg_viewers"),
-        )
+    return summary.join(polls, "snapshot_date", "left").select(
+        *keys,
+        "observations",
+        "streams",
+        "streamers",
+        "total_viewers",
+        "peak_viewers",
+        (F.col("total_viewers") / F.col("polls")).alias("avg_viewers"),
     )
 
 
