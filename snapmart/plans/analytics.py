@@ -239,6 +239,31 @@ def category_changes(raw_streams: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(raw_streams: DataFrame) -> DataFrame:
+    """Per first-live day (cohort) and later day: streamers of the cohort live that day.
+
+    Each streamer's live days are reduced to distinct (user, day) pairs before
+    the first-day aggregate and the join, so both sides are bounded by
+    streamers times days, not by observations.
+    """
+    live = raw_streams.select("user_id", stamp_day_prefix("snapshot_datetime").alias("snapshot_date")).where(
+        F.col("user_id").isNotNull() & F.col("snapshot_datetime").isNotNull()
+    ).distinct()
+    first = live.groupBy("user_id").agg(F.min("snapshot_date").alias("cohort_date"))
+    day = F.to_date("snapshot_date", "yyyyMMdd")
+    return (
+        live.join(first, "user_id")
+        .groupBy("cohort_date", "snapshot_date")
+        .agg(F.count(F.lit(1)).alias("streamers_live"))
+        .select(
+            "cohort_date",
+            F.datediff(day, F.to_date("cohort_date", "yyyyMMdd")).alias("day_offset"),
+            "snapshot_date",
+            "streamers_live",
+        )
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -291,3 +316,8 @@ def tag_usage_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category changes of broadcasts between consecutive polls."""
     return category_changes(read_named(spark, tables_dir, "raw_streams"))
+
+
+def streamer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many streamers first seen on a day are live again on each later day."""
+    return cohort_retention(read_named(spark, tables_dir, "raw_streams"))

@@ -23,6 +23,7 @@ REPORTS = {
     "parse_started_at": quality.parse_started_at_values,
     "category_switches": analytics.category_switches,
     "late_rows_per_day": quality.late_rows_per_day,
+    "streamer_cohort_retention": analytics.streamer_cohort_retention,
 }
 
 
