@@ -94,22 +94,34 @@ def validate_tables(
     was read from (``file_day``), else its own stamp day. The tables are
     checked together by one aggregate with at most one row per table and day.
     """
-    parts = [_per_day_counts(df, stamp, source_file).select(F.lit(label).alias("label"), "*") for label, df in tables.items()]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    rows = combined.collect()
+    status = day_status(tables, stamp, source_file)
     for label in tables:
-        per_day = [r for r in rows if r["label"] == label]
-        bad = sorted((r["day"] or "<null>", r["bad"]) for r in per_day if r["bad"])
+        per_day = status[label]
+        bad = sorted((d or "<null>", n) for d, n in per_day.items() if n)
         if bad:
             shown = ", ".join(f"{d} ({n} rows)" for d, n in bad)
             raise MisdatedRowsError(f"{label}: rows stamped with another date in {shown}")
-        absent = missing_days(days, (r["day"] for r in per_day))
+        absent = missing_days(days, per_day)
         if absent:
             raise MissingDatesError(f"{label}: no raw data for day(s) {', '.join(absent)}")
 
 
+def day_status(
+    tables: dict[str, DataFrame],
+    stamp: str = "snapshot_datetime",
+    source_file: str | None = "source_file",
+) -> dict[str, dict[str | None, int]]:
+    """Per table, the days present and their number of misdated rows (one aggregate for all tables)."""
+    parts = [_per_day_counts(df, stamp, source_file).select(F.lit(label).alias("label"), "*") for label, df in tables.items()]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    out: dict[str, dict[str | None, int]] = {label: {} for label in tables}
+    for r in combined.collect():
+        out[r["label"]][r["day"]] = r["bad"]
+    return out
+
+
 def validate_days(
     raw: DataFrame,
     days: Sequence[str],

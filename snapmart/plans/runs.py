@@ -29,7 +29,8 @@ from snapmart.functions.dates import (
     default_process_day,
     execution_time,
 )
-from snapmart.functions.stamps import day_text
+from snapmart.functions.stamps import day_text, file_date_of
+from snapmart.operators.checks import day_status
 from snapmart.plans.loading import REPLACE, load_fact_days, upsert_dimension_days
 from snapmart.plans.quality import late_file_report, raw_files
 from snapmart.plans.staging import Zones, scan_raw, stage_days
@@ -119,14 +120,21 @@ def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehous
         return rows.join(cutoff, "snapshot_date").where(F.col("landed_at") <= F.col("executed_at")).drop("executed_at")
 
     streams, games = visible("raw_streams"), visible("raw_games")
-    with_streams = {r[0] for r in streams.select("snapshot_date").distinct().collect()}
-    with_games = {r[0] for r in games.select("snapshot_date").distinct().collect()}
-    ok = [d for d in days if d in with_streams and d in with_games]
-    failed = [(r["run_id"], r["process_date"]) for r in plan if r["process_date"] not in ok]
+    # Presence and dating of each run's visible rows, for all runs in one aggregate.
+    status = day_status({"raw_streams": streams, "raw_games": games})
+    reasons = {}
+    for day in days:
+        if any(status[t].get(day) for t in status):
+            reasons[day] = "rows stamped with another date"
+        elif any(day not in status[t] for t in status):
+            reasons[day] = "no landed raw data"
+    ok = [d for d in days if d not in reasons]
+    failed = [(r["run_id"], r["process_date"]) for r in plan if r["process_date"] in reasons]
     for run_id, day in failed:
-        log.warning("scheduled run %s failed: no landed raw data for day %s", run_id, day)
+        log.warning("scheduled run %s failed for day %s: %s", run_id, day, reasons[day])
     if ok:
-        keep = F.col("snapshot_date").isin(ok)
+        file_day = F.coalesce(file_date_of("source_file"), F.col("snapshot_date"))
+        keep = F.col("snapshot_date").isin(ok) & file_day.isin(ok)
         stage_days(spark, zones, ok, raw_streams=streams.where(keep), raw_games=games.where(keep))
         upsert_dimension_days(spark, zones, warehouse, "games_dim", ok)
         upsert_dimension_days(spark, zones, warehouse, "streamers_dim", ok)
