@@ -98,3 +98,35 @@ def test_unparsable_start_time_fails_the_load_and_leaves_the_fact(spark):
     with pytest.raises(Exception, match="started_at"):
         load_fact_days(spark, zones, warehouse, ["20250101"])
     assert read_fact(warehouse).count() == 0
+
+
+def test_scheduled_replay_fails_only_the_run_with_bad_rows(spark):
+    from snapmart.plans.runs import replay_scheduled_runs
+    from snapmart.schemas import RAW_GAMES
+
+    root = new_run_folder(spark, "replay-test")
+    landed = dt.datetime(2025, 1, 1, 6, tzinfo=dt.timezone.utc)
+    good = _row(1, "20250101") | {"landed_at": landed}
+    bad = _row(2, "20250102") | {"landed_at": landed, "source_file": "raw/streams/streams_20250102_T000000Z.parquet"}
+    # A made-up row stamped 20250101 inside the file of 20250102.
+    misdated = _row(3, "20250101") | {"landed_at": landed, "source_file": "raw/streams/streams_20250102_T000000Z.parquet"}
+    _raw_streams(spark, [good, bad, misdated]).write.parquet(f"{root}/streams")
+    games = [
+        (f"g{i}", "Game", None, None, f"{day}_T000000Z", i, f"raw/games/games_{day}_T000000Z.parquet", landed)
+        for i, day in enumerate(["20250101", "20250102"])
+    ]
+    spark.createDataFrame(games, RAW_GAMES).write.parquet(f"{root}/games")
+    zones = Zones(raw_streams=f"{root}/streams", raw_games=f"{root}/games", staged=f"{root}/staged")
+    warehouse = Warehouse(spark, f"{root}/warehouse", f"replay_{uuid.uuid4().hex[:8]}")
+    create_warehouse_tables(warehouse, {"games_dim": None, "streamers_dim": None, "streams_fct": None})
+    runs = spark.createDataFrame(
+        [
+            ("r1", "scheduled", dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc), None, None),
+            ("r2", "scheduled", dt.datetime(2025, 1, 3, tzinfo=dt.timezone.utc), None, None),
+        ],
+        "run_id string, run_type string, logical_date timestamp, start_date string, end_date string",
+    )
+    result = replay_scheduled_runs(spark, zones, warehouse, runs)
+    assert result.processed_days == ["20250101"]
+    assert result.failed_runs == [("r2", "20250102")]
+    assert sorted(r.stream_id for r in read_fact(warehouse).collect()) == ["s1"]
