@@ -131,11 +131,6 @@ def day_text(date: Column | str) -> Column:
     return F.date_format(_col(date), "yyyyMMdd")
 
 
-def day_text_to_date(day: Column | str) -> Column:
-    """yyyyMMdd text as a ``date``; null when it is not a valid day."""
-    return F.try_to_date(_col(day), "yyyyMMdd")
-
-
 def timestamp_from_nanos(nanos: Column | str) -> Column:
     """Epoch nanoseconds (as read with ``spark.sql.legacy.parquet.nanosAsLong``)
     as a microsecond ``timestamp``, the precision Spark stores."""

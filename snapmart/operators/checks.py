@@ -150,11 +150,3 @@ def validation_rows(raw: DataFrame, days: Sequence[str], stamp: str = "snapshot_
         cond = cond | file_date_of("source_file").isin(wanted)
         return raw.select(stamp, "source_file").where(cond)
     return raw.select(stamp).where(cond)
-
-
-def require_days(present_days: DataFrame, days: Sequence[str], label: str, day_col: str = "snapshot_date") -> None:
-    """Fail when any requested day is absent from a column of present days."""
-    present = [r[0] for r in present_days.select(day_col).distinct().collect()]
-    absent = missing_days(days, present)
-    if absent:
-        raise MissingDatesError(f"{label}: no data for day(s) {', '.join(absent)}")

@@ -24,9 +24,6 @@ from snapmart.schemas import RAW_GAMES, RAW_STREAMS
 from snapmart.sources.raw import read_table
 from snapmart.sources.sinks import land_snapshot
 
-STAMP_COLUMNS = ("snapshot_datetime", "snapshot_date")
-
-
 def stamp_frame(frame: DataFrame, stamp: str | Column) -> DataFrame:
     """Add the poll stamp text, its day and the arrival order of the rows."""
     s = F.lit(stamp) if isinstance(stamp, str) else stamp

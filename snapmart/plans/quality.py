@@ -22,7 +22,6 @@ from snapmart.functions.stamps import (
 from snapmart.operators.checks import file_date_validation, snapshot_dates_summary
 from snapmart.sources.raw import read_named
 
-RAW_TABLES = ("raw_streams", "raw_games")
 # Scheduled polls per day (one every four hours).
 SLOTS_PER_DAY = 6
 SLOT_HOURS = 24 // SLOTS_PER_DAY

@@ -34,7 +34,6 @@ from snapmart.schemas import (
     STAGED_GAMES,
     STAGED_STREAMERS,
     STAGED_STREAMS_FCT,
-    column_names,
 )
 from snapmart.sources.raw import read_table, scan_by_date
 from snapmart.sources.sinks import write_daily_partition
@@ -190,10 +189,6 @@ def stage_days(
                 deduped.unpersist()
 
 
-def staged_columns(table: str) -> list[str]:
-    return column_names(STAGED_TABLES[table])
-
-
 # --- jobs over a folder of tables -----------------------------------------
 
 # Days read by the date-scan job.

@@ -268,3 +268,15 @@ def test_staged_reads_prune_day_partitions(spark, sf0001):
     one_day = staged.where(F.col("snapshot_date") == "20260210")
     text = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in text and "20260210" in text
+
+
+def test_nanosecond_timestamps_and_newest_first_order(spark):
+    from snapmart.functions.stamps import timestamp_from_nanos, utc_wallclock
+    from snapmart.operators.dedup import sort_newest_first
+
+    nanos = spark.createDataFrame([(1_735_790_706_123_456_789,)], "n bigint")
+    wall = nanos.select(utc_wallclock(timestamp_from_nanos("n"))).first()[0]
+    assert wall == dt.datetime(2025, 1, 2, 4, 5, 6, 123456)
+    rows = spark.createDataFrame([("a", "20250101_T000000Z"), ("b", None), ("c", "20250101_T040000Z")], "k string, snapshot_datetime string")
+    ordered = [r.k for r in sort_newest_first(rows.coalesce(1)).collect()]
+    assert ordered == ["c", "a", "b"]
