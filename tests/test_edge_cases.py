@@ -244,21 +244,32 @@ def test_run_table_rules_match_python_rules(spark):
     assert got == [("a", "20260201"), ("a", "20260202"), ("a", "20260203"), ("c", "20260209"), ("d", "20260208")]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_python_udfs_and_pushdown(spark, sf0001):
     from snapmart.plans import analytics, staging
 
-    plans = [
-        analytics.game_daily_viewership(spark, sf0001),
-        analytics.stream_sessions(spark, sf0001),
-        staging.scan_by_date_job(spark, sf0001),
-    ]
-    for df in plans:
-        text = df._jdf.queryExecution().executedPlan().toString()
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plans = [
+            analytics.game_daily_viewership(spark, sf0001),
+            analytics.stream_sessions(spark, sf0001),
+            staging.scan_by_date_job(spark, sf0001),
+        ]
+        texts = [_plan(df) for df in plans]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    for text in texts:
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
-    scan = plans[2]._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(snapshot_datetime), GreaterThanOrEqual(snapshot_datetime,20260205)" in scan
-    sessions = plans[1]._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<id:string,user_id:string,game_id:string,viewer_count:bigint,started_at:string" in sessions
+    # One pushed-down text range per requested day, so row groups of other days are skipped.
+    for day, after in (("20260205", "20260206"), ("20260214", "20260215"), ("20260227", "20260228")):
+        assert f"And(GreaterThanOrEqual(snapshot_datetime,{day}),LessThan(snapshot_datetime,{after}))" in texts[2]
+    # Only the columns the report uses are read.
+    assert "ReadSchema: struct<id:string,user_id:string,game_id:string,viewer_count:bigint,started_at:string," in texts[1]
+    assert texts[1].count("Exchange ") == 1
 
 
 def test_staged_reads_prune_day_partitions(spark, sf0001):
