@@ -142,3 +142,24 @@ def fold_updates(
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in value_columns]
     aggs.append(F.max(order).alias(order_alias or order_by))
     return staged.groupBy(key).agg(*aggs)
+
+
+def merge_statement(target: str, source: str, key: str, columns: Sequence[str], *, newer_by: str | None = None) -> str:
+    """The same null-preserving upsert as ``merge_coalesce``, as one ``MERGE INTO``.
+
+    For tables whose catalog supports row-level operations (Iceberg, Delta):
+    keys match null-safely, a matched row takes each incoming value unless it
+    is null, and an unmatched incoming row is inserted as it comes. With
+    ``newer_by`` a matched row is updated only when its stored value of that
+    column is null or not later than the incoming one. ``source`` must hold
+    exactly the target's columns.
+    """
+    sets = ", ".join(f"t.`{c}` = coalesce(s.`{c}`, t.`{c}`)" for c in columns if c != key)
+    matched = "WHEN MATCHED"
+    if newer_by is not None:
+        matched += f" AND (t.`{newer_by}` IS NULL OR t.`{newer_by}` <= s.`{newer_by}`)"
+    return (
+        f"MERGE INTO {target} t USING {source} s ON t.`{key}` <=> s.`{key}` "
+        f"{matched} THEN UPDATE SET {sets} "
+        f"WHEN NOT MATCHED THEN INSERT *"
+    )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.functions.stamps import date_key_to_long, parse_started_at, stamp_to_wallclock
-from snapmart.operators.merge import fold_updates, merge_coalesce, upsert
+from snapmart.operators.merge import fold_updates, upsert
 from snapmart.plans.staging import Zones, read_staged
 from snapmart.schemas import GAMES_DIM, STREAMERS_DIM, STREAMS_FCT, column_names
 from snapmart.sources.warehouse import Warehouse
@@ -86,13 +86,11 @@ def upsert_dimension_days(
     """
     staged_table, key, _ = DIMENSIONS[dimension]
     staged = read_staged(spark, zones, staged_table, days)
-    current = warehouse.read(dimension)
     if len(set(days)) == 1:
-        merged = upsert(current, staged_update_rows(staged, dimension), key, newer_by=newer_by)
+        warehouse.upsert(dimension, staged_update_rows(staged, dimension), key, newer_by=newer_by)
     else:
         # A fold is unique per key by construction, so no repeated-key check is needed.
-        merged = merge_coalesce(current, dimension_update(staged, dimension), key, newer_by=newer_by)
-    warehouse.replace(dimension, merged)
+        warehouse.upsert(dimension, dimension_update(staged, dimension), key, newer_by=newer_by, unique=True)
 
 
 def load_fact_days(

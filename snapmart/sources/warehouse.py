@@ -13,9 +13,15 @@ loaded (dynamic partition overwrite), which makes reloading a day
 idempotent.
 
 The tables live in the session's catalog under one database. With a
-persistent catalog (a Hive metastore, or a V2 catalog such as Iceberg
-configured on the session) the same calls keep the warehouse across
-sessions; no log of our own is kept.
+persistent catalog (a Hive metastore) the same calls keep the warehouse
+across sessions; no log of our own is kept.
+
+With ``table_format`` set to a format whose catalog supports row-level
+operations (``iceberg``, ``delta``; their packages must be on the session),
+the warehouse uses them instead: a dimension upsert is one ``MERGE INTO``,
+a replacement ``writeTo(...).overwrite``, a fact load ``writeTo(...).append``
+and a day reload ``overwritePartitions``. That mode needs those packages and
+is not exercised by this repository's tests.
 """
 
 from __future__ import annotations
@@ -24,8 +30,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapmart.operators.merge import conform_to, merge_coalesce, merge_statement, require_unique_keys
+
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -35,12 +44,18 @@ def _ddl(schema: T.StructType) -> str:
 class Warehouse:
     """Catalog tables of one warehouse under a root folder and a database."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str, table_format: str = "parquet") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.table_format = table_format
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
+    @property
+    def row_level(self) -> bool:
+        """Whether tables support MERGE and partition overwrite through ``writeTo``."""
+        return self.table_format != "parquet"
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
@@ -58,6 +73,11 @@ class Warehouse:
 
     def create_dimension(self, table: str, schema: T.StructType, rows: DataFrame | None = None) -> None:
         """Create an unpartitioned table from its declared schema and initial rows."""
+        if self.row_level:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING {self.table_format}")
+            if rows is not None:
+                self.append(table, rows)
+            return
         location = self._new_location(table)
         initial = rows if rows is not None else self.spark.createDataFrame([], schema)
         initial.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(location)
@@ -71,18 +91,24 @@ class Warehouse:
         rows: DataFrame | None = None,
     ) -> None:
         """Create a partitioned table from its declared schema and initial rows."""
-        location = f"{self.root}/{table}"
         parts = ", ".join(f"`{c}`" for c in partition_by)
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{location}'"
-        )
+        if self.row_level:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING {self.table_format} PARTITIONED BY ({parts})")
+        else:
+            location = f"{self.root}/{table}"
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet "
+                f"PARTITIONED BY ({parts}) LOCATION '{location}'"
+            )
         if rows is not None:
             self.append(table, rows)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's contents in one commit (new folder, then repoint)."""
         cols = self.columns(table)
+        if self.row_level:
+            rows.select(*cols).writeTo(self.name(table)).overwrite(F.lit(True))
+            return
         location = self._new_location(table)
         rows.select(*cols).write.mode("errorifexists").parquet(location)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
@@ -90,6 +116,9 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows; existing rows are never touched."""
+        if self.row_level:
+            rows.select(*self.columns(table)).writeTo(self.name(table)).append()
+            return
         rows.select(*self.columns(table)).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -99,6 +128,9 @@ class Warehouse:
         ``insertInto`` takes the overwrite mode from the session, not from a
         writer option, so dynamic mode is set for the duration of the insert.
         """
+        if self.row_level:
+            rows.select(*self.columns(table)).writeTo(self.name(table)).overwritePartitions()
+            return
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
@@ -107,3 +139,23 @@ class Warehouse:
         finally:
             self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(self.name(table))
+
+    def upsert(self, table: str, updates: DataFrame, key: str, *, newer_by: str | None = None, unique: bool = False) -> None:
+        """Merge ``updates`` into a dimension: incoming nulls never erase stored values.
+
+        ``unique`` tells that the update holds each key once by construction
+        (a fold), which skips the repeated-key check.
+        """
+        current = self.read(table)
+        conformed = conform_to(updates, current.columns)
+        if not unique:
+            require_unique_keys(conformed, key)
+        if self.row_level:
+            view = f"snapmart_update_{uuid.uuid4().hex}"
+            conformed.createOrReplaceTempView(view)
+            try:
+                self.spark.sql(merge_statement(self.name(table), view, key, current.columns, newer_by=newer_by))
+            finally:
+                self.spark.catalog.dropTempView(view)
+            return
+        self.replace(table, merge_coalesce(current, conformed, key, newer_by=newer_by))

@@ -291,3 +291,16 @@ def test_nanosecond_timestamps_and_newest_first_order(spark):
     rows = spark.createDataFrame([("a", "20250101_T000000Z"), ("b", None), ("c", "20250101_T040000Z")], "k string, snapshot_datetime string")
     ordered = [r.k for r in sort_newest_first(rows.coalesce(1)).collect()]
     assert ordered == ["c", "a", "b"]
+
+
+def test_merge_statement_states_the_same_rule():
+    from snapmart.operators.merge import merge_statement
+
+    sql = merge_statement("db.games_dim", "upd", "game_id", ["game_id", "name", "last_updated_date"], newer_by="last_updated_date")
+    assert sql == (
+        "MERGE INTO db.games_dim t USING upd s ON t.`game_id` <=> s.`game_id` "
+        "WHEN MATCHED AND (t.`last_updated_date` IS NULL OR t.`last_updated_date` <= s.`last_updated_date`) "
+        "THEN UPDATE SET t.`name` = coalesce(s.`name`, t.`name`), "
+        "t.`last_updated_date` = coalesce(s.`last_updated_date`, t.`last_updated_date`) "
+        "WHEN NOT MATCHED THEN INSERT *"
+    )
