@@ -171,8 +171,9 @@ def stage_days(
     if checks:
         validate_tables(checks, days)
 
+    several = len(days) > 1
     if want_games:
-        write_daily_partition(staged_games(games), zones.staged_path("games"))
+        write_daily_partition(staged_games(games), zones.staged_path("games"), several_days=several)
     if want_streams:
         deduped = observations(streams)
         both = "streamers" in tables and "streams_fct" in tables
@@ -181,9 +182,11 @@ def stage_days(
             deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "streams_fct" in tables:
-                write_daily_partition(staged_streams_fct(deduped), zones.staged_path("streams_fct"), newest_first=True)
+                write_daily_partition(
+                    staged_streams_fct(deduped), zones.staged_path("streams_fct"), newest_first=True, several_days=several
+                )
             if "streamers" in tables:
-                write_daily_partition(staged_streamers(deduped), zones.staged_path("streamers"))
+                write_daily_partition(staged_streamers(deduped), zones.staged_path("streamers"), several_days=several)
         finally:
             if both:
                 deduped.unpersist()

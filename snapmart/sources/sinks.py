@@ -27,31 +27,42 @@ def write_partitions(
     path: str,
     partition_by: Sequence[str],
     order_within: Sequence[Column] = (),
+    *,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions.
 
-    A ``rebalance`` on the partition columns lets adaptive execution size the
-    write tasks: a small day goes to one task (one file), a large day is
-    split into tasks of the advisory partition size, so neither tiny files
-    nor one giant task per day are produced. ``order_within`` orders the rows
-    inside each file.
+    With ``rebalance`` (a shuffle on the partition columns) adaptive execution
+    sizes the write tasks: a small partition value goes to one task (one
+    file), a large one is split into tasks of the advisory partition size.
+    Without it, every task writes one file per partition value it holds,
+    which is right when the input holds one value or is already grouped by
+    it, and saves the shuffle. ``order_within`` orders the rows in each file.
     """
-    rows = df.hint("rebalance", *partition_by)
+    rows = df.hint("rebalance", *partition_by) if rebalance else df
     if order_within:
         rows = rows.sortWithinPartitions(*partition_by, *order_within)
     rows.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(path)
 
 
 def write_daily_partition(
-    df: DataFrame, path: str, day_col: str = "snapshot_date", *, newest_first: bool = False
+    df: DataFrame,
+    path: str,
+    day_col: str = "snapshot_date",
+    *,
+    newest_first: bool = False,
+    several_days: bool = True,
 ) -> None:
     """Write staged rows by day; rerunning a day replaces only that day's folder.
 
-    With ``newest_first`` the rows of each file are ordered by stamp, newest
+    ``several_days`` rebalances the rows by day before writing, so a backfill
+    writes files of the advisory size rather than one small file per task
+    and day; a single day is written straight from its tasks. With
+    ``newest_first`` the rows of each file are ordered by stamp, newest
     first, nulls last.
     """
     order = [F.col("snapshot_datetime").desc_nulls_last()] if newest_first else []
-    write_partitions(df, path, [day_col], order)
+    write_partitions(df, path, [day_col], order, rebalance=several_days)
 
 
 def land_snapshot(df: DataFrame, path: str) -> None:
