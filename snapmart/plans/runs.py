@@ -135,7 +135,7 @@ def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehous
     if ok:
         file_day = F.coalesce(file_date_of("source_file"), F.col("snapshot_date"))
         keep = F.col("snapshot_date").isin(ok) & file_day.isin(ok)
-        stage_days(spark, zones, ok, raw_streams=streams.where(keep), raw_games=games.where(keep))
+        stage_days(spark, zones, ok, raw_streams=streams.where(keep), raw_games=games.where(keep), validated=True)
         upsert_dimension_days(spark, zones, warehouse, "games_dim", ok)
         upsert_dimension_days(spark, zones, warehouse, "streamers_dim", ok)
         load_fact_days(spark, zones, warehouse, ok)

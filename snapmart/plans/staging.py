@@ -150,12 +150,14 @@ def stage_days(
     *,
     raw_streams: DataFrame | None = None,
     raw_games: DataFrame | None = None,
+    validated: bool = False,
 ) -> None:
     """Stage ``days`` into the staged zone, validating every day first.
 
     ``raw_streams`` / ``raw_games`` may be given to stage from a chosen subset
     of the landed rows (for instance only the files visible at some time);
-    otherwise the raw zone is scanned for the days.
+    otherwise the raw zone is scanned for the days. ``validated`` tells that
+    the caller has already checked the given rows for presence and dating.
     """
     days = sorted(set(days))
     want_games = "games" in tables
@@ -168,7 +170,7 @@ def stage_days(
     if want_streams:
         streams = raw_streams if raw_streams is not None else scan_raw(spark, zones, "raw_streams", days)
         checks["raw_streams"] = streams if raw_streams is not None else validation_scan(spark, zones, "raw_streams", days)
-    if checks:
+    if checks and not validated:
         validate_tables(checks, days)
 
     several = len(days) > 1
