@@ -12,9 +12,9 @@ that upserting them one by one in order would apply: per key and column, the
 value from the latest day on which it is not null. Upserting the fold once
 equals the day-by-day loop, with one join instead of one per day.
 
-Both are plain aggregations and joins, planned by Catalyst: the fold is a
-hash aggregate with map-side partial aggregation, the upsert a sort-merge
-full outer join on the key.
+Both are plain aggregations and joins, planned by Catalyst: the fold is an
+aggregate with map-side partial aggregation (sort-based, as its buffers hold
+text), the upsert a sort-merge full outer join on the key.
 """
 
 from __future__ import annotations
