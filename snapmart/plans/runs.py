@@ -37,6 +37,7 @@ from snapmart.plans.staging import Zones, scan_raw, stage_days
 from snapmart.plans.transform import run_requested
 from snapmart.plans.workspace import open_workspace
 from snapmart.schemas import RAW_GAMES, RAW_STREAMS
+from snapmart.session import run_together
 from snapmart.sources.raw import read_named, read_table
 from snapmart.sources.warehouse import Warehouse
 
@@ -136,9 +137,11 @@ def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehous
         file_day = F.coalesce(file_date_of("source_file"), F.col("snapshot_date"))
         keep = F.col("snapshot_date").isin(ok) & file_day.isin(ok)
         stage_days(spark, zones, ok, raw_streams=streams.where(keep), raw_games=games.where(keep), validated=True)
-        upsert_dimension_days(spark, zones, warehouse, "games_dim", ok)
-        upsert_dimension_days(spark, zones, warehouse, "streamers_dim", ok)
-        load_fact_days(spark, zones, warehouse, ok)
+        run_together(
+            lambda: upsert_dimension_days(spark, zones, warehouse, "games_dim", ok),
+            lambda: upsert_dimension_days(spark, zones, warehouse, "streamers_dim", ok),
+            lambda: load_fact_days(spark, zones, warehouse, ok),
+        )
     return ReplayResult(ok, failed)
 
 
@@ -155,9 +158,11 @@ def repair_late(spark: SparkSession, zones: Zones, warehouse: Warehouse) -> list
     days = sorted(r[0] for r in late)
     if days:
         stage_days(spark, zones, days)
-        upsert_dimension_days(spark, zones, warehouse, "games_dim", days, newer_by="last_updated_date")
-        upsert_dimension_days(spark, zones, warehouse, "streamers_dim", days, newer_by="last_updated_date")
-        load_fact_days(spark, zones, warehouse, days, mode=REPLACE)
+        run_together(
+            lambda: upsert_dimension_days(spark, zones, warehouse, "games_dim", days, newer_by="last_updated_date"),
+            lambda: upsert_dimension_days(spark, zones, warehouse, "streamers_dim", days, newer_by="last_updated_date"),
+            lambda: load_fact_days(spark, zones, warehouse, days, mode=REPLACE),
+        )
     return days
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from snapmart.functions.stamps import snapshot_date_of
 from snapmart.operators.checks import validate_tables, validation_rows
 from snapmart.operators.dedup import keep_first, latest_per_key
+from snapmart.session import run_together
 from snapmart.schemas import (
     RAW_GAMES,
     RAW_STREAMS,
@@ -174,9 +175,11 @@ def stage_days(
         validate_tables(checks, days)
 
     several = len(days) > 1
-    if want_games:
+
+    def write_games() -> None:
         write_daily_partition(staged_games(games), zones.staged_path("games"), several_days=several)
-    if want_streams:
+
+    def write_streams() -> None:
         deduped = observations(streams)
         both = "streamers" in tables and "streams_fct" in tables
         if both:
@@ -193,6 +196,9 @@ def stage_days(
             if both:
                 deduped.unpersist()
 
+    # All days are validated above; the games and streams outputs are independent.
+    run_together(*([write_games] if want_games else []), *([write_streams] if want_streams else []))
+
 
 # --- jobs over a folder of tables -----------------------------------------
 

@@ -10,6 +10,9 @@ loop of per-day jobs):
 3. the fact rows of the days are appended, or in replace mode overwrite
    exactly those days' partitions.
 
+The three tables are written by concurrent Spark jobs, since none reads
+another's output.
+
 Rerunning a range in replace mode converges to the same tables as a clean
 run, whatever an earlier interrupted run had written: staging overwrites the
 days' partitions, the fold is idempotent, and fact days are replaced.
@@ -26,6 +29,7 @@ from pyspark.sql import SparkSession
 from snapmart.functions.dates import process_dates
 from snapmart.plans.loading import APPEND, load_fact_days, upsert_dimension_days
 from snapmart.plans.staging import Zones, stage_days
+from snapmart.session import run_together
 from snapmart.sources.warehouse import Warehouse
 
 
@@ -47,9 +51,12 @@ def run_transform(
     """Stage ``days``, upsert ``games_dim`` and ``streamers_dim``, load ``streams_fct``."""
     days = sorted(set(days))
     stage_days(spark, zones, days)
-    upsert_dimension_days(spark, zones, warehouse, "games_dim", days, newer_by=newer_by)
-    upsert_dimension_days(spark, zones, warehouse, "streamers_dim", days, newer_by=newer_by)
-    load_fact_days(spark, zones, warehouse, days, mode=fact_mode)
+    # The three tables are independent: their jobs run side by side.
+    run_together(
+        lambda: upsert_dimension_days(spark, zones, warehouse, "games_dim", days, newer_by=newer_by),
+        lambda: upsert_dimension_days(spark, zones, warehouse, "streamers_dim", days, newer_by=newer_by),
+        lambda: load_fact_days(spark, zones, warehouse, days, mode=fact_mode),
+    )
     return TransformResult(days, fact_mode)
 
 

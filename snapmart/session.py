@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,22 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def new_database_name(label: str) -> str:
     """A fresh catalog database name, so that concurrent runs never collide."""
     return f"snapmart_{label}_{uuid.uuid4().hex[:12]}"
+
+
+def run_together(*steps: Callable[[], object]) -> None:
+    """Run independent Spark actions from threads so that their jobs overlap.
+
+    Each step must touch its own tables. Every step runs to its end; the
+    first failure is raised afterwards. A single step runs in the calling
+    thread.
+    """
+    if not steps:
+        return
+    if len(steps) == 1:
+        steps[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]

@@ -34,6 +34,7 @@ from snapmart.plans.loading import (
 )
 from snapmart.plans.staging import Zones, read_staged, stage_days
 from snapmart.schemas import RAW_GAMES, RAW_STREAMS
+from snapmart.session import run_together
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.sources import RawSource, days_by_table, touched_days
 
@@ -80,16 +81,22 @@ class WarehouseRefresh:
             if tables:
                 stage_days(self.spark, self.zones, days["raw_streams"], tables)
 
-    def load(self, days: dict[str, list[str]]) -> None:
+    def load_steps(self, days: dict[str, list[str]]) -> list:
+        """The fact load and dimension refolds of a batch, independent of each other."""
+        steps = []
         if self.load_fact and days.get("raw_streams"):
-            load_fact_days(self.spark, self.zones, self.warehouse, days["raw_streams"], mode=REPLACE)
-
-    def refold(self, days: dict[str, list[str]]) -> None:
+            stream_days = days["raw_streams"]
+            steps.append(lambda: load_fact_days(self.spark, self.zones, self.warehouse, stream_days, mode=REPLACE))
         for dim in self.dimensions:
             staged_table, key, _ = DIMENSIONS[dim]
             touched = days.get("raw_games" if dim == "games_dim" else "raw_streams")
             if touched:
-                self.refold_dimension(dim, staged_table, key, touched)
+                steps.append(lambda d=dim, t=staged_table, k=key, days_=touched: self.refold_dimension(d, t, k, days_))
+        return steps
+
+    def load(self, days: dict[str, list[str]]) -> None:
+        """Replace the touched fact days and refold the touched dimension keys, side by side."""
+        run_together(*self.load_steps(days))
 
     def refold_dimension(self, dim: str, staged_table: str, key: str, days: list[str]) -> None:
         """Recompute the rows of keys staged on ``days``; other rows stay as they are."""
@@ -106,7 +113,6 @@ class WarehouseRefresh:
             return
         self.restage(days)
         self.load(days)
-        self.refold(days)
 
 
 def start_refresh(
