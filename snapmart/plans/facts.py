@@ -15,6 +15,7 @@ from snapmart.plans.quality import fact_repeats
 from snapmart.plans.staging import read_staged, stage_days
 from snapmart.plans.transform import run_transform
 from snapmart.plans.workspace import Workspace, open_workspace
+from snapmart.session import run_together
 
 # Days reloaded (twice) in replace mode after a backfill.
 RELOAD_RANGE = ("20260210", "20260212")
@@ -97,8 +98,10 @@ def fact_with_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = open_workspace(spark, tables_dir, "fact_with_dims", seed=("games_dim", "streamers_dim"))
     days = span_days()
     stage_days(spark, ws.zones, days)
-    upsert_dimension_days(spark, ws.zones, ws.warehouse, "games_dim", days)
-    upsert_dimension_days(spark, ws.zones, ws.warehouse, "streamers_dim", days)
+    run_together(
+        lambda: upsert_dimension_days(spark, ws.zones, ws.warehouse, "games_dim", days),
+        lambda: upsert_dimension_days(spark, ws.zones, ws.warehouse, "streamers_dim", days),
+    )
     facts = retype_fact(read_staged(spark, ws.zones, "streams_fct", days))
     streamers = ws.dimension("streamers_dim").select("user_id", "user_login", "user_name")
     games = ws.dimension("games_dim").select("game_id", F.col("name").alias("game_name"))
