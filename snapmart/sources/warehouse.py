@@ -37,6 +37,14 @@ from snapmart.operators.merge import conform_to, merge_coalesce, merge_statement
 
 
 
+def _plain_path(path: str) -> str:
+    return path.rstrip("/").removeprefix("file:").lstrip("/")
+
+
+def _same_path(a: str, b: str | None) -> bool:
+    return b is not None and _plain_path(a) == _plain_path(b)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -49,6 +57,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.table_format = table_format
+        # Version folders written by this object, per table, oldest first.
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @property
@@ -69,7 +79,28 @@ class Warehouse:
         return self.read(table).columns
 
     def _new_location(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex}"
+        location = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
+        self._written.setdefault(table, []).append(location)
+        return location
+
+    def expire_versions(self, table: str, keep: int = 2) -> list[str]:
+        """Delete superseded version folders of a table that this object wrote.
+
+        The newest ``keep`` versions it wrote stay, so a reader that started on
+        the previous version can finish. Folders written by anyone else, and
+        the table's current folder, are never touched. Returns what was deleted.
+        """
+        written = self._written.get(table, [])
+        current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()
+        current_location = current["data_type"].rstrip("/") if current else None
+        expired = [loc for loc in written[: max(0, len(written) - keep)] if not _same_path(loc, current_location)]
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for location in expired:
+            path = jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(conf).delete(path, True)
+            written.remove(location)
+        return expired
 
     def create_dimension(self, table: str, schema: T.StructType, rows: DataFrame | None = None) -> None:
         """Create an unpartitioned table from its declared schema and initial rows."""

@@ -113,6 +113,9 @@ class WarehouseRefresh:
             return
         self.restage(days)
         self.load(days)
+        # Each batch commits new dimension versions; drop the ones it superseded.
+        for dim in self.dimensions:
+            self.warehouse.expire_versions(dim)
 
 
 def start_refresh(

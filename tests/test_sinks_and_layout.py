@@ -130,3 +130,19 @@ def test_scheduled_replay_fails_only_the_run_with_bad_rows(spark):
     assert result.processed_days == ["20250101"]
     assert result.failed_runs == [("r2", "20250102")]
     assert sorted(r.stream_id for r in read_fact(warehouse).collect()) == ["s1"]
+
+
+def test_expiring_versions_keeps_current_and_foreign_folders(spark):
+    from snapmart.schemas import GAMES_DIM
+
+    root = new_run_folder(spark, "expire-test")
+    warehouse = Warehouse(spark, f"{root}/wh", f"expire_{uuid.uuid4().hex[:8]}")
+    warehouse.create_dimension("games_dim", GAMES_DIM, None)
+    for i in range(4):
+        rows = spark.createDataFrame([(f"g{i}", "n", None, "20250101")], GAMES_DIM)
+        warehouse.replace("games_dim", rows)
+    expired = warehouse.expire_versions("games_dim", keep=2)
+    assert len(expired) == 3
+    remaining = {k.rsplit("/", 2)[-2] for k in files_under(spark, f"{root}/wh/games_dim")}
+    assert len(remaining) == 2
+    assert [r.game_id for r in warehouse.read("games_dim").collect()] == ["g3"]
