@@ -20,15 +20,20 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, created locally only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext: use its setting.
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapmart-checkpoints-"))
+    if sc is None:
+        if not configured:
+            configured = tempfile.mkdtemp(prefix="snapmart-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", configured)
+        return configured.rstrip("/")
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="snapmart-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -94,7 +94,10 @@ class Warehouse:
         current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()
         current_location = current["data_type"].rstrip("/") if current else None
         expired = [loc for loc in written[: max(0, len(written) - keep)] if not _same_path(loc, current_location)]
-        jvm = self.spark._jvm
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:
+            # Without a JVM handle (a remote session) folders cannot be removed from here.
+            return []
         conf = self.spark._jsc.hadoopConfiguration()
         for location in expired:
             path = jvm.org.apache.hadoop.fs.Path(location)
