@@ -304,3 +304,19 @@ def test_merge_statement_states_the_same_rule():
         "t.`last_updated_date` = coalesce(s.`last_updated_date`, t.`last_updated_date`) "
         "WHEN NOT MATCHED THEN INSERT *"
     )
+
+
+def test_run_together_runs_every_step_and_raises_the_failure():
+    from snapmart.session import run_together
+
+    done = []
+
+    def fails():
+        raise ValueError("boom")
+
+    with pytest.raises(ValueError, match="boom"):
+        run_together(lambda: done.append(1), fails, lambda: done.append(2))
+    assert sorted(done) == [1, 2]
+    run_together()
+    run_together(lambda: done.append(3))
+    assert sorted(done) == [1, 2, 3]
