@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.stamps import stamp_day_prefix, stamp_to_wallclock
+from snapmart.functions.stamps import stamp_day_prefix, stamp_to_instant, stamp_to_wallclock
 from snapmart.plans.staging import observations
 from snapmart.sources.raw import read_named
 
@@ -25,6 +25,9 @@ DISTINCT_RSD = 0.01
 MEDIAN_ACCURACY = 10_000
 # Leaderboard length per poll.
 TOP_N = 10
+# Largest gap between consecutive polls of one broadcast segment: one
+# scheduled 4-hour slot plus an hour of allowance for late polls.
+SEGMENT_GAP_SECONDS = 5 * 3600
 
 
 def _daily(obs: DataFrame) -> DataFrame:
@@ -264,6 +267,39 @@ def cohort_retention(raw_streams: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_segments(raw_streams: DataFrame, max_gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
+    """Each broadcast split into runs of polls no more than ``max_gap_seconds`` apart.
+
+    A new segment starts at a broadcast's first observation and after every
+    gap longer than the limit (a missed poll or a restart under the same id).
+    The window is partitioned by broadcast, whose observations are bounded by
+    the number of polls.
+    """
+    w = Window.partitionBy("id").orderBy("snapshot_datetime")
+    seconds = F.unix_seconds(stamp_to_instant("snapshot_datetime"))
+    obs = observations(raw_streams, cluster_by=["id"]).select("id", "snapshot_datetime", "viewer_count", seconds.alias("t"))
+    gap = F.col("t") - F.lag("t").over(w)
+    starts = obs.withColumn("new_segment", F.when(gap.isNull() | (gap > max_gap_seconds), 1).otherwise(0))
+    numbered = starts.withColumn("segment", F.sum("new_segment").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        numbered.groupBy("id", "segment")
+        .agg(
+            F.min("snapshot_datetime").alias("first_stamp"),
+            F.max("snapshot_datetime").alias("last_stamp"),
+            F.count(F.lit(1)).alias("observations"),
+            F.max("viewer_count").alias("peak_viewers"),
+        )
+        .select(
+            F.col("id").alias("stream_id"),
+            F.col("segment").cast("int").alias("segment"),
+            stamp_to_wallclock("first_stamp").alias("first_seen"),
+            stamp_to_wallclock("last_stamp").alias("last_seen"),
+            "observations",
+            "peak_viewers",
+        )
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -321,3 +357,8 @@ def category_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many streamers first seen on a day are live again on each later day."""
     return cohort_retention(read_named(spark, tables_dir, "raw_streams"))
+
+
+def broadcast_segments_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broadcasts split where consecutive polls are more than a slot apart."""
+    return broadcast_segments(read_named(spark, tables_dir, "raw_streams"))

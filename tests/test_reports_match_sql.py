@@ -24,6 +24,7 @@ REPORTS = {
     "category_switches": analytics.category_switches,
     "late_rows_per_day": quality.late_rows_per_day,
     "streamer_cohort_retention": analytics.streamer_cohort_retention,
+    "broadcast_segments_by_gap": analytics.broadcast_segments_by_gap,
 }
 
 
