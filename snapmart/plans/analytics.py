@@ -28,6 +28,8 @@ TOP_N = 10
 # Largest gap between consecutive polls of one broadcast segment: one
 # scheduled 4-hour slot plus an hour of allowance for late polls.
 SEGMENT_GAP_SECONDS = 5 * 3600
+# Longest time one poll stands for: one scheduled 4-hour slot.
+SLOT_SECONDS = 4 * 3600
 
 
 def _daily(obs: DataFrame) -> DataFrame:
@@ -300,6 +302,50 @@ def broadcast_segments(raw_streams: DataFrame, max_gap_seconds: int = SEGMENT_GA
     )
 
 
+def poll_intervals(raw_streams: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """Per poll: the seconds until the next poll, at most one slot (one slot for the last).
+
+    The next poll is found within the day, or else as the first poll of the
+    next day, so every window is partitioned by day.
+    """
+    polls = (
+        raw_streams.select("snapshot_datetime")
+        .where(F.col("snapshot_datetime").isNotNull())
+        .distinct()
+        .select(
+            "snapshot_datetime",
+            stamp_day_prefix("snapshot_datetime").alias("snapshot_date"),
+            F.unix_seconds(stamp_to_instant("snapshot_datetime")).alias("t"),
+        )
+    )
+    in_day = F.lead("t").over(Window.partitionBy("snapshot_date").orderBy("t"))
+    firsts = polls.groupBy("snapshot_date").agg(F.min("t").alias("next_day_first")).select(
+        F.date_format(F.date_sub(F.to_date("snapshot_date", "yyyyMMdd"), 1), "yyyyMMdd").alias("snapshot_date"),
+        "next_day_first",
+    )
+    following = F.coalesce(F.col("next_t"), F.col("next_day_first"))
+    return (
+        polls.withColumn("next_t", in_day)
+        .join(firsts, "snapshot_date", "left")
+        .select(
+            "snapshot_datetime",
+            "snapshot_date",
+            F.least(F.coalesce(following - F.col("t"), F.lit(slot_seconds)), F.lit(slot_seconds)).alias("interval_s"),
+        )
+    )
+
+
+def viewer_hours(raw_streams: DataFrame) -> DataFrame:
+    """Per day and category: estimated hours watched, each poll's viewers times its interval."""
+    intervals = poll_intervals(raw_streams).select("snapshot_datetime", "interval_s")
+    return (
+        _daily(observations(raw_streams))
+        .join(intervals, "snapshot_datetime")
+        .groupBy("snapshot_date", "game_id")
+        .agg((F.sum(F.col("viewer_count") * F.col("interval_s")) / F.lit(3600.0)).alias("hours_watched"))
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -362,3 +408,8 @@ def streamer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
 def broadcast_segments_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broadcasts split where consecutive polls are more than a slot apart."""
     return broadcast_segments(read_named(spark, tables_dir, "raw_streams"))
+
+
+def viewer_hours_per_game_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated hours watched per category and day."""
+    return viewer_hours(read_named(spark, tables_dir, "raw_streams"))

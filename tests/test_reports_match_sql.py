@@ -25,6 +25,7 @@ REPORTS = {
     "late_rows_per_day": quality.late_rows_per_day,
     "streamer_cohort_retention": analytics.streamer_cohort_retention,
     "broadcast_segments_by_gap": analytics.broadcast_segments_by_gap,
+    "viewer_hours_per_game_day": analytics.viewer_hours_per_game_day,
 }
 
 
