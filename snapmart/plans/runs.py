@@ -174,6 +174,15 @@ def process_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_days(read_named(spark, tables_dir, "transform_runs")).select("run_id", "process_date")
 
 
+def invalid_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested runs that would fail before reading, with the reason."""
+    return (
+        resolved_runs(read_named(spark, tables_dir, "transform_runs"))
+        .where(F.col("invalid_reason").isNotNull())
+        .select("run_id", "start_date", "end_date", F.col("invalid_reason").alias("reason"))
+    )
+
+
 def require_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested days of valid runs with no landed data, per raw table."""
     requested = run_days(read_named(spark, tables_dir, "transform_runs"))
