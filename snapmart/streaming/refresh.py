@@ -10,6 +10,8 @@ files touched and then, from all rows landed so far for those days:
    staged days of those keys onto the dimension as it stood before the
    refresh began, and commits the dimension once.
 
+Steps 2 and 3 touch different tables and run as concurrent Spark jobs.
+
 Every step is an overwrite of exactly what the batch touched, so a batch
 that is interrupted and run again (``foreachBatch`` is at-least-once) gives
 the same tables, and the end state equals a clean backfill of the same days
