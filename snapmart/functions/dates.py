@@ -14,6 +14,7 @@ and as Spark columns for a whole table of requested runs.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -80,6 +81,40 @@ def process_dates(
     return [(as_of - timedelta(days=DEFAULT_LAG_DAYS)).strftime("%Y%m%d")]
 
 
+def _next_text(day: str) -> str:
+    """The smallest text greater than every text starting with ``day``."""
+    return day[:-1] + chr(ord(day[-1]) + 1)
+
+
+def _consecutive_runs(days: Sequence[str]) -> list[tuple[str, str]]:
+    """Sorted yyyyMMdd days grouped into runs of consecutive calendar days."""
+    runs: list[tuple[str, str]] = []
+    previous = None
+    for day in days:
+        current = date(int(day[:4]), int(day[4:6]), int(day[6:8]))
+        if runs and previous is not None and current - previous == timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+        previous = current
+    return runs
+
+
+def day_ranges(text: Column, days: Sequence[str], prefix: str = "") -> Column:
+    """A predicate Parquet can push down: one text range per run of consecutive days.
+
+    It holds for every text that starts with ``prefix`` followed by one of the
+    days (and may hold for a few other texts, which an exact day test must
+    remove). With no prefix the text is a stamp; with a file-name prefix it is
+    a raw file name.
+    """
+    cond = None
+    for first, last in _consecutive_runs(sorted(set(days))):
+        part = (text >= F.lit(prefix + first)) & (text < F.lit(prefix + _next_text(last)))
+        cond = part if cond is None else cond | part
+    return cond
+
+
 def bound_to_date(text: Column | str) -> Column:
     """A range bound column as ``date``; null when it does not parse."""
     t = F.col(text) if isinstance(text, str) else text

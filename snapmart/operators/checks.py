@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.dates import day_ranges
 from snapmart.functions.stamps import file_date_of, snapshot_date_of
 
 
@@ -133,20 +134,30 @@ def validate_days(
     validate_tables({label: raw}, days, stamp, source_file)
 
 
-def validation_rows(raw: DataFrame, days: Sequence[str], stamp: str = "snapshot_datetime") -> DataFrame:
+def validation_rows(
+    raw: DataFrame,
+    days: Sequence[str],
+    stamp: str = "snapshot_datetime",
+    file_prefix: str | None = None,
+) -> DataFrame:
     """The rows to validate for ``days``: stamped on one of them or landed in one of their files.
 
     Only the stamp, the file name and the day folder are read. In a raw zone
-    laid out by day the day folder prunes the scan; otherwise every row's
-    two columns are read, since a misdated row is found by its file's date.
+    laid out by day the day folder prunes the scan. Otherwise, with the raw
+    file names' ``file_prefix`` (file names are the prefix, then the stamp),
+    text ranges on both the stamp and the file name are pushed into the scan;
+    without it the two columns of every row are read.
     """
     wanted = sorted(set(days))
     if "snapshot_date" in raw.columns:
         return raw.where(F.col("snapshot_date").isin(wanted)).select(
             stamp, *(["source_file"] if "source_file" in raw.columns else []), F.col("snapshot_date").alias("file_day")
         )
-    cond = snapshot_date_of(stamp).isin(wanted)
-    if "source_file" in raw.columns:
-        cond = cond | file_date_of("source_file").isin(wanted)
-        return raw.select(stamp, "source_file").where(cond)
-    return raw.select(stamp).where(cond)
+    exact = snapshot_date_of(stamp).isin(wanted)
+    if "source_file" not in raw.columns:
+        return raw.select(stamp).where(day_ranges(F.col(stamp), wanted) & exact)
+    exact = exact | file_date_of("source_file").isin(wanted)
+    if file_prefix is not None:
+        prunable = day_ranges(F.col(stamp), wanted) | day_ranges(F.col("source_file"), wanted, file_prefix)
+        return raw.select(stamp, "source_file").where(prunable & exact)
+    return raw.select(stamp, "source_file").where(exact)
\ No newline at end of file

@@ -109,13 +109,19 @@ class Zones:
 
     ``raw_streams`` and ``raw_games`` are raw tables or raw zone folders;
     ``day_partitioned`` tells that they are laid out in ``snapshot_date=``
-    folders. ``staged`` is the root of the staged zone.
+    folders. ``staged`` is the root of the staged zone. ``file_prefixes``
+    gives, per raw table, the text its ``source_file`` names start with
+    before the stamp, which lets the dating guard prune a flat raw table.
     """
 
     raw_streams: str
     raw_games: str
     staged: str
     day_partitioned: bool = False
+    file_prefixes: tuple[tuple[str, str], ...] = ()
+
+    def file_prefix(self, table: str) -> str | None:
+        return dict(self.file_prefixes).get(table)
 
     def staged_path(self, table: str) -> str:
         return f"{self.staged.rstrip('/')}/{table}"
@@ -140,7 +146,7 @@ def validation_scan(spark: SparkSession, zones: Zones, table: str, days: Sequenc
     path, schema = (zones.raw_streams, RAW_STREAMS) if table == "raw_streams" else (zones.raw_games, RAW_GAMES)
     if zones.day_partitioned:
         schema = T.StructType(schema.fields + [T.StructField("snapshot_date", T.StringType(), True)])
-    return validation_rows(read_table(spark, path, schema), days)
+    return validation_rows(read_table(spark, path, schema), days, file_prefix=zones.file_prefix(table))
 
 
 def stage_days(

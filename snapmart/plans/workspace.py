@@ -22,6 +22,8 @@ from snapmart.sources.raw import read_named, table_path
 from snapmart.sources.warehouse import Warehouse
 
 WAREHOUSE_TABLES = ("games_dim", "streamers_dim", "streams_fct")
+# How raw file names start before the poll stamp, per raw table.
+RAW_FILE_PREFIXES = (("raw_streams", "raw/streams/streams_"), ("raw_games", "raw/games/games_"))
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ def open_workspace(
         raw_streams=table_path(tables_dir, "raw_streams"),
         raw_games=table_path(tables_dir, "raw_games"),
         staged=f"{root}/staged",
+        file_prefixes=RAW_FILE_PREFIXES,
     )
     warehouse = Warehouse(spark, f"{root}/warehouse", new_database_name(label))
     initial = {name: read_named(spark, tables_dir, name) for name in seed}

@@ -44,7 +44,8 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 def new_database_name(label: str) -> str:
     """A fresh catalog database name, so that concurrent runs never collide."""
-    return f"snapmart_{label}_{uuid.uuid4().hex[:12]}"
+    safe = "".join(c if c.isalnum() else "_" for c in label)
+    return f"snapmart_{safe}_{uuid.uuid4().hex[:12]}"
 
 
 def run_together(*steps: Callable[[], object]) -> None:

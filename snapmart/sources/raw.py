@@ -11,12 +11,12 @@ after the scan. When the raw zone is laid out by ``snapshot_date`` (as
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapmart.functions.dates import day_ranges
 from snapmart.functions.stamps import snapshot_date_of
 from snapmart.operators.checks import MissingDatesError, missing_days
 from snapmart.schemas import TABLE_SCHEMAS
@@ -68,38 +68,6 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name))
 
 
-def _next_text(day: str) -> str:
-    """The smallest text greater than every text starting with ``day``."""
-    return day[:-1] + chr(ord(day[-1]) + 1)
-
-
-def _consecutive_runs(days: Sequence[str]) -> list[tuple[str, str]]:
-    """Sorted yyyyMMdd days grouped into runs of consecutive calendar days."""
-    runs: list[tuple[str, str]] = []
-    previous = None
-    for day in days:
-        current = date(int(day[:4]), int(day[4:6]), int(day[6:8]))
-        if runs and previous is not None and current - previous == timedelta(days=1):
-            runs[-1] = (runs[-1][0], day)
-        else:
-            runs.append((day, day))
-        previous = current
-    return runs
-
-
-def day_ranges(stamp: Column, days: Sequence[str]) -> Column:
-    """A predicate Parquet can push down: one text range per run of consecutive days.
-
-    It holds for every stamp of the days (and may hold for a few other texts,
-    which the exact day test removes).
-    """
-    cond = None
-    for first, last in _consecutive_runs(sorted(set(days))):
-        part = (stamp >= F.lit(first)) & (stamp < F.lit(_next_text(last)))
-        cond = part if cond is None else cond | part
-    return cond
-
-
 def select_days(raw: DataFrame, days: Sequence[str], stamp: str = "snapshot_datetime") -> DataFrame:
     """Rows whose stamp day (text before the first underscore) is one of ``days``.
 

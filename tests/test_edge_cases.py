@@ -320,3 +320,23 @@ def test_run_together_runs_every_step_and_raises_the_failure():
     run_together()
     run_together(lambda: done.append(3))
     assert sorted(done) == [1, 2, 3]
+
+
+def test_dating_guard_prunes_by_stamp_and_file_name(spark, sf0001):
+    from snapmart.plans.staging import validation_scan
+    from snapmart.plans.workspace import open_workspace
+
+    ws = open_workspace(spark, sf0001, "guard-plan", seed=())
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        rows = validation_scan(spark, ws.zones, "raw_streams", ["20260210", "20260211"])
+        text = _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "GreaterThanOrEqual(snapshot_datetime,20260210)" in text
+    assert "GreaterThanOrEqual(source_file,raw/streams/streams_20260210)" in text
+    assert "LessThan(source_file,raw/streams/streams_20260212)" in text
+    assert rows.count() == select_days(
+        spark.read.parquet(f"{sf0001}/raw_streams.parquet"), ["20260210", "20260211"]
+    ).count()
