@@ -2,7 +2,9 @@
 
 Every report starts from the observations: raw streams with page-overlap
 repeats removed (one row per broadcast and poll, the first-arrived copy), so
-a later repeat with another viewer count never inflates a total. All reports
+a later repeat with another viewer count never inflates a total. A report
+given ``deduplicated=True`` takes its input as observations already (the
+staged fact, read with ``staged_observations``) and skips that shuffle. All reports
 are grouped aggregations with map-side partial aggregation; the one hot
 category (about a tenth of all rows) is therefore combined inside each task
 before any shuffle, and distinct counts are expanded by Spark onto
@@ -32,14 +34,25 @@ SEGMENT_GAP_SECONDS = 5 * 3600
 SLOT_SECONDS = 4 * 3600
 
 
+def _obs(rows: DataFrame, deduplicated: bool, cluster_by: list[str] | None = None) -> DataFrame:
+    """Observations of ``rows``: deduplicated here, or as given when already one per (id, stamp).
+
+    Already deduplicated rows (the staged fact, see ``staged_observations``)
+    skip the deduplication shuffle.
+    """
+    if deduplicated:
+        return rows.repartition(*cluster_by) if cluster_by else rows
+    return observations(rows, cluster_by=cluster_by or ())
+
+
 def _daily(obs: DataFrame) -> DataFrame:
     return obs.withColumn("snapshot_date", stamp_day_prefix("snapshot_datetime"))
 
 
-def concurrent_viewers(raw_streams: DataFrame) -> DataFrame:
+def concurrent_viewers(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per poll: live broadcasts, live streamers and total viewers."""
     return (
-        observations(raw_streams)
+        _obs(raw_streams, deduplicated)
         .groupBy("snapshot_datetime")
         .agg(
             F.count("id").alias("live_streams"),
@@ -55,7 +68,7 @@ def concurrent_viewers(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def game_viewership(raw_streams: DataFrame) -> DataFrame:
+def game_viewership(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and category: observations, broadcasts, streamers, total, peak and average viewers.
 
     Peak is the largest per-poll total of the category that day; average is
@@ -71,7 +84,7 @@ def game_viewership(raw_streams: DataFrame) -> DataFrame:
     keys = ["snapshot_date", "game_id"]
     per_poll, per_stream, per_user = 3, 5, 6  # grouping_id of each set over (day, game, stamp, id, user)
     sets = (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .groupingSets(
             [keys + ["snapshot_datetime"], keys + ["id"], keys + ["user_id"]],
             *keys,
@@ -109,10 +122,10 @@ def game_viewership(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def top_games(raw_streams: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_games(raw_streams: DataFrame, n: int = TOP_N, *, deduplicated: bool = False) -> DataFrame:
     """Per poll, the ``n`` categories with the most concurrent viewers (ties by id)."""
     per_game = (
-        observations(raw_streams)
+        _obs(raw_streams, deduplicated)
         .groupBy("snapshot_datetime", "game_id")
         .agg(F.sum("viewer_count").alias("total_viewers"), F.count(F.lit(1)).alias("live_streams"))
     )
@@ -131,10 +144,10 @@ def rank_games(per_game: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
-def streamer_activity(raw_streams: DataFrame) -> DataFrame:
+def streamer_activity(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and streamer: polls live, broadcasts, peak and mean viewers."""
     return (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .groupBy("snapshot_date", "user_id")
         .agg(
             F.count_distinct("snapshot_datetime").alias("polls_live"),
@@ -145,7 +158,7 @@ def streamer_activity(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_sessions(raw_streams: DataFrame) -> DataFrame:
+def broadcast_sessions(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per broadcast: first and last poll seen, observations, peak viewers, categories.
 
     A broadcast has at most one observation per poll, so clustering the rows
@@ -154,7 +167,7 @@ def broadcast_sessions(raw_streams: DataFrame) -> DataFrame:
     """
     first = F.min_by(F.struct("user_id", "started_at"), "snapshot_datetime")
     return (
-        observations(raw_streams, cluster_by=["id"])
+        _obs(raw_streams, deduplicated, ["id"])
         .groupBy("id")
         .agg(
             first.alias("first"),
@@ -177,10 +190,10 @@ def broadcast_sessions(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def language_share(raw_streams: DataFrame) -> DataFrame:
+def language_share(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and language: viewers and their share of the day's viewers."""
     per_lang = (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .groupBy("snapshot_date", "language")
         .agg(F.sum("viewer_count").alias("viewers"))
     )
@@ -202,10 +215,10 @@ def approx_distinct_streamers(raw_streams: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
-def approx_viewer_median(raw_streams: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def approx_viewer_median(raw_streams: DataFrame, accuracy: int = MEDIAN_ACCURACY, *, deduplicated: bool = False) -> DataFrame:
     """Per day and category: observation count and an approximate median viewer count."""
     return (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .groupBy("snapshot_date", "game_id")
         .agg(
             F.count(F.lit(1)).alias("observations"),
@@ -214,25 +227,25 @@ def approx_viewer_median(raw_streams: DataFrame, accuracy: int = MEDIAN_ACCURACY
     )
 
 
-def tag_usage(raw_streams: DataFrame) -> DataFrame:
+def tag_usage(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and tag (exactly as written): broadcasts and observations carrying it."""
     tags = F.array_distinct(F.filter(F.col("tags"), lambda t: t.isNotNull()))
     return (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .select("snapshot_date", "id", F.explode(tags).alias("tag"))
         .groupBy("snapshot_date", "tag")
         .agg(F.count_distinct("id").alias("broadcasts"), F.count(F.lit(1)).alias("observations"))
     )
 
 
-def category_changes(raw_streams: DataFrame) -> DataFrame:
+def category_changes(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Every poll at which a broadcast is seen under another category than at its previous poll.
 
     The window is partitioned by broadcast, whose observations are bounded by
     the number of polls, and the rows are clustered by broadcast once.
     """
     w = Window.partitionBy("id").orderBy("snapshot_datetime")
-    obs = observations(raw_streams, cluster_by=["id"]).select(
+    obs = _obs(raw_streams, deduplicated, ["id"]).select(
         "id", "user_id", "snapshot_datetime", "game_id", F.lag("game_id").over(w).alias("previous_game_id")
     )
     return obs.where(~F.col("previous_game_id").eqNullSafe(F.col("game_id")) & F.col("previous_game_id").isNotNull()).select(
@@ -269,7 +282,7 @@ def cohort_retention(raw_streams: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_segments(raw_streams: DataFrame, max_gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
+def broadcast_segments(raw_streams: DataFrame, max_gap_seconds: int = SEGMENT_GAP_SECONDS, *, deduplicated: bool = False) -> DataFrame:
     """Each broadcast split into runs of polls no more than ``max_gap_seconds`` apart.
 
     A new segment starts at a broadcast's first observation and after every
@@ -279,7 +292,7 @@ def broadcast_segments(raw_streams: DataFrame, max_gap_seconds: int = SEGMENT_GA
     """
     w = Window.partitionBy("id").orderBy("snapshot_datetime")
     seconds = F.unix_seconds(stamp_to_instant("snapshot_datetime"))
-    obs = observations(raw_streams, cluster_by=["id"]).select("id", "snapshot_datetime", "viewer_count", seconds.alias("t"))
+    obs = _obs(raw_streams, deduplicated, ["id"]).select("id", "snapshot_datetime", "viewer_count", seconds.alias("t"))
     gap = F.col("t") - F.lag("t").over(w)
     starts = obs.withColumn("new_segment", F.when(gap.isNull() | (gap > max_gap_seconds), 1).otherwise(0))
     numbered = starts.withColumn("segment", F.sum("new_segment").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -335,11 +348,11 @@ def poll_intervals(raw_streams: DataFrame, slot_seconds: int = SLOT_SECONDS) ->
     )
 
 
-def viewer_hours(raw_streams: DataFrame) -> DataFrame:
+def viewer_hours(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and category: estimated hours watched, each poll's viewers times its interval."""
     intervals = poll_intervals(raw_streams).select("snapshot_datetime", "interval_s")
     return (
-        _daily(observations(raw_streams))
+        _daily(_obs(raw_streams, deduplicated))
         .join(intervals, "snapshot_datetime")
         .groupBy("snapshot_date", "game_id")
         .agg((F.sum(F.col("viewer_count") * F.col("interval_s")) / F.lit(3600.0)).alias("hours_watched"))

@@ -94,6 +94,11 @@ def staged_streams_fct(deduped_streams: DataFrame) -> DataFrame:
     )
 
 
+def staged_observations(staged_fct: DataFrame) -> DataFrame:
+    """Staged fact rows as observations (one per broadcast and poll) for the reports."""
+    return staged_fct.withColumnRenamed("stream_id", "id")
+
+
 # --- staged zone -----------------------------------------------------------
 
 STAGED_TABLES = {

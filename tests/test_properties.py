@@ -86,3 +86,29 @@ def test_approx_median_within_rank_band(spark, sf001):
         band = max(1, 0.01 * n)
         ranks = [i + 1 for i, x in enumerate(v) if x == r.median_viewers]
         assert ranks and min(abs(rank - target) for rank in ranks) <= band
+
+
+def test_reports_over_the_staged_fact_equal_reports_over_raw(spark, sf001):
+    from snapmart.plans.facts import stage_streams_fct_job
+    from snapmart.plans.staging import staged_observations
+
+    raw = read_named(spark, sf001, "raw_streams")
+    staged = staged_observations(stage_streams_fct_job(spark, sf001)).cache()
+    reports = [
+        analytics.concurrent_viewers,
+        analytics.game_viewership,
+        analytics.top_games,
+        analytics.streamer_activity,
+        analytics.broadcast_sessions,
+        analytics.language_share,
+        analytics.approx_viewer_median,
+        analytics.tag_usage,
+        analytics.category_changes,
+        analytics.broadcast_segments,
+        analytics.viewer_hours,
+    ]
+    for report in reports:
+        a = report(raw)
+        b = report(staged, deduplicated=True)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
+    staged.unpersist()
