@@ -340,3 +340,28 @@ def test_dating_guard_prunes_by_stamp_and_file_name(spark, sf0001):
     assert rows.count() == select_days(
         spark.read.parquet(f"{sf0001}/raw_streams.parquet"), ["20260210", "20260211"]
     ).count()
+
+
+def test_no_report_moves_everything_to_one_partition(spark, sf0001):
+    from snapmart.plans import analytics, quality
+
+    jobs = [
+        analytics.concurrent_viewers_per_snapshot,
+        analytics.game_daily_viewership,
+        analytics.top_games_per_snapshot,
+        analytics.streamer_daily_activity,
+        analytics.stream_sessions,
+        analytics.language_viewer_share_per_day,
+        analytics.tag_usage_per_day,
+        analytics.category_switches,
+        analytics.streamer_cohort_retention,
+        analytics.broadcast_segments_by_gap,
+        analytics.viewer_hours_per_game_day,
+        quality.raw_duplicate_profile,
+        quality.snapshot_coverage,
+        quality.late_files,
+        quality.fact_duplicate_days,
+    ]
+    for job in jobs:
+        text = _plan(job(spark, sf0001))
+        assert "SinglePartition" not in text, job.__name__
