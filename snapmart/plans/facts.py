@@ -48,6 +48,15 @@ def dedupe_fact_days(ws: Workspace) -> list[int]:
     return days
 
 
+def partition_layout(fact: DataFrame) -> DataFrame:
+    """Per fact day: data files and rows, to keep the file count of each day in check."""
+    return (
+        fact.select("snapshot_date", F.input_file_name().alias("file"))
+        .groupBy("snapshot_date")
+        .agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("row_count"))
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -134,3 +143,11 @@ def fact_dim_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphans("user_id", ws.dimension("streamers_dim"), "streamers_dim").unionByName(
         orphans("game_id", ws.dimension("games_dim"), "games_dim")
     )
+
+
+def fact_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and rows per fact day after backfilling the span into the stored fact table."""
+    ws = open_workspace(spark, tables_dir, "fact_partition_layout", seed=("streams_fct",))
+    stage_days(spark, ws.zones, span_days(), ("streams_fct",))
+    load_fact_days(spark, ws.zones, ws.warehouse, span_days())
+    return partition_layout(ws.warehouse.read("streams_fct"))

@@ -146,3 +146,17 @@ def test_expiring_versions_keeps_current_and_foreign_folders(spark):
     remaining = {k.rsplit("/", 2)[-2] for k in files_under(spark, f"{root}/wh/games_dim")}
     assert len(remaining) == 2
     assert [r.game_id for r in warehouse.read("games_dim").collect()] == ["g3"]
+
+
+def test_fact_partition_layout_counts_rows_and_files(spark, sf0001):
+    from snapmart.plans.facts import fact_partition_layout
+    from snapmart.plans.quality import fact_duplicate_days
+
+    layout = {r.snapshot_date: (r.files, r.row_count) for r in fact_partition_layout(spark, sf0001).collect()}
+    stored = {r.snapshot_date: r.row_count for r in fact_duplicate_days(spark, sf0001).collect()}
+    for day, rows in stored.items():
+        assert layout[day][1] == rows
+    span = [d for d in layout if 20260201 <= d <= 20260302]
+    assert len(span) == 30
+    assert all(files >= 1 for files, _ in layout.values())
+    assert sum(rows for _, rows in layout.values()) > sum(stored.values())
