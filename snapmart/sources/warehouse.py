@@ -59,7 +59,8 @@ class Warehouse:
         self.table_format = table_format
         # Version folders written by this object, per table, oldest first.
         self._written: dict[str, list[str]] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database folder lives under the warehouse root, not the session default.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
 
     @property
     def row_level(self) -> bool:
