@@ -129,7 +129,10 @@ def judged(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, prose: Sequence[R
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that break no rule, with all their columns."""
-    return judged(docs).filter("kept").select("row.*")
+    # Spark would move a plain filter below the measures and work them out
+    # again for each mention. It doesn't move one that reads a row's number.
+    numbered = judged(docs).withColumn("number", F.monotonically_increasing_id())
+    return numbered.filter("kept and number >= 0").select("row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
