@@ -144,10 +144,13 @@ def toxicity(model: Model, text_column: str = "text") -> Column:
     return F.arrow_udf(scored, "double")(bytes_of(text_column))
 
 
-def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score and verdict of every document, and whether its label was held out of training."""
+def toxicity_report(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> DataFrame:
+    """Score and verdict of every document, and whether its label was held out of training.
+
+    Give the share ``prior`` of toxic text where labels leave many toxic texts unconfirmed.
+    """
     return docs.select(
         "doc_id",
         F.coalesce(fold(F.col("doc_id")) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
-        toxicity(train(docs, labels)).alias("score"),
+        toxicity(train(docs, labels, prior)).alias("score"),
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
