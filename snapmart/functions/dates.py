@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from snapmart.functions.stamps import day_text, utc_date_of
 
 # Year, then greedy one- or two-digit month and day, nothing else.
-BOUND_REGEX = r"^([0-9]{4})(1[0-2]|0[1-9]|[1-9])(3[01]|[12][0-9]|0[1-9]|[1-9])$"
-_BOUND = re.compile(BOUND_REGEX)
+_BOUND_TEXT = r"([0-9]{4})(1[0-2]|0[1-9]|[1-9])(3[01]|[12][0-9]|0[1-9]|[1-9])"
+_BOUND = re.compile(_BOUND_TEXT)
+# For Spark, where ``$`` would also match before a final line break.
+BOUND_REGEX = rf"\A{_BOUND_TEXT}\z"
 
 # Days between a run's execution and the day it processes by default.
 DEFAULT_LAG_DAYS = 2
@@ -41,7 +43,7 @@ def parse_bound(value: str | int | date) -> date:
     if isinstance(value, date):
         return value
     text = str(value)
-    m = _BOUND.match(text)
+    m = _BOUND.fullmatch(text)
     if not m:
         raise InvalidDateRange(f"date bound {text!r} is not yyyyMMdd")
     try:
@@ -130,7 +132,9 @@ def execution_time(run_type: Column | str, logical_date: Column | str) -> Column
     """When a requested run executes: a scheduled run a day after its logical date."""
     rt = F.col(run_type) if isinstance(run_type, str) else run_type
     ld = F.col(logical_date) if isinstance(logical_date, str) else logical_date
-    return F.when(rt == F.lit("scheduled"), ld + F.expr("INTERVAL 1 DAY")).otherwise(ld)
+    # 24 hours, not a calendar day of the session's zone.
+    day_later = F.timestamp_micros(F.unix_micros(ld) + F.lit(24 * 3600 * 1_000_000))
+    return F.when(rt == F.lit("scheduled"), day_later).otherwise(ld)
 
 
 def default_process_day(executed_at: Column | str) -> Column:

@@ -101,6 +101,13 @@ def date_key_to_long(day: Column | str) -> Column:
     )
 
 
+# ISO-8601 date and time with separators, or without any; the zone is optional.
+_ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_ISO_EXTENDED = rf"\A([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})T([0-9]{{2}}):([0-9]{{2}})(?::([0-9]{{2}}(?:[.,][0-9]+)?))?{_ISO_ZONE}\z"
+_ISO_BASIC = rf"\A([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})T([0-9]{{2}})([0-9]{{2}})([0-9]{{2}}(?:[.,][0-9]+)?)?{_ISO_ZONE}\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
 def parse_started_at(text: Column | str) -> Column:
     """ISO-8601 broadcast start text as the wall clock written in it.
 
@@ -108,7 +115,11 @@ def parse_started_at(text: Column | str) -> Column:
     text and null give null, and any other unparsable text fails the query.
     """
     t = _col(text)
-    wall = F.nullif(t, F.lit("")).try_cast("timestamp_ntz")
+    plain = F.regexp_replace(F.regexp_replace(t, _ISO_EXTENDED, "$1-$2-$3T$4:$5:$6"), _ISO_BASIC, "$1-$2-$3T$4:$5:$6")
+    # A time without seconds leaves an open colon.
+    plain = F.regexp_replace(F.regexp_replace(plain, r":\z", ":00"), ",", ".")
+    iso = t.rlike(_ISO_EXTENDED) | t.rlike(_ISO_BASIC) | t.rlike(_ISO_DATE)
+    wall = F.when(iso, plain.try_cast("timestamp_ntz"))
     ok = t.isNull() | (t == F.lit("")) | wall.isNotNull()
     return _fail_unless(ok, wall, F.concat(F.lit("unparsable started_at: "), t))
 

@@ -19,20 +19,15 @@ from snapmart.session import run_together
 
 # Days reloaded (twice) in replace mode after a backfill.
 RELOAD_RANGE = ("20260210", "20260212")
-# Largest dimension, in rows, that is broadcast to a fact join; larger ones
-# are joined by shuffle, with AQE splitting skewed keys.
-BROADCAST_DIMENSION_ROWS = 200_000
 
 
-def with_dimension(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
+def with_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left-join dimension attributes onto facts by key.
 
-    The dimension is broadcast only after its size was checked; a hot key in
-    the facts (one category holds a tenth of them) then never meets a
-    shuffle. Beyond the limit it is a shuffle join, which AQE splits on skew.
+    Spark broadcasts the dimension if its size in bytes allows it, and splits
+    a hot key (one category holds a tenth of the facts) otherwise.
     """
-    side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
-    return facts.join(side, key, "left")
+    return facts.join(dim, key, "left")
 
 
 def dedupe_fact_days(ws: Workspace) -> list[int]:

@@ -24,8 +24,9 @@ from snapmart.schemas import RAW_GAMES, RAW_STREAMS
 from snapmart.sources.raw import read_table
 from snapmart.sources.sinks import land_snapshot
 
-def stamp_frame(frame: DataFrame, stamp: str | Column) -> DataFrame:
-    """Add the poll stamp text, its day and the arrival order of the rows."""
+
+def stamp_frame(frame: DataFrame, stamp: str | Column, kind: str) -> DataFrame:
+    """Add the poll stamp text, its day, the rows' arrival order, the file name of the poll and the landing time."""
     s = F.lit(stamp) if isinstance(stamp, str) else stamp
     return (
         # Increasing along the frame's partition and row order, as read or as
@@ -33,6 +34,8 @@ def stamp_frame(frame: DataFrame, stamp: str | Column) -> DataFrame:
         frame.withColumn("_seq", F.monotonically_increasing_id())
         .withColumn("snapshot_datetime", s)
         .withColumn("snapshot_date", stamp_day_prefix(s))
+        .withColumn("source_file", F.concat(F.lit(f"raw/{kind}/{kind}_"), s, F.lit(".parquet")))
+        .withColumn("landed_at", F.current_timestamp())
     )
 
 
@@ -48,23 +51,22 @@ def ingest_snapshot(
 ) -> str:
     """Stamp one poll's frames with one collection time and land both; returns the stamp."""
     stamp = python_stamp(collected_at or datetime.now(timezone.utc))
-    land_snapshot(stamp_frame(streams, stamp), raw_folder(raw_root, "streams"))
-    land_snapshot(stamp_frame(games, stamp), raw_folder(raw_root, "games"))
+    land_snapshot(stamp_frame(streams, stamp, "streams"), raw_folder(raw_root, "streams"))
+    land_snapshot(stamp_frame(games, stamp, "games"), raw_folder(raw_root, "games"))
     return stamp
 
 
 def ingest_polls(games: DataFrame, streams: DataFrame, raw_root: str, collected_at: str = "collected_at") -> None:
     """Land many polls at once; each row's poll instant is in ``collected_at``."""
     for frame, kind in ((streams, "streams"), (games, "games")):
-        stamped = stamp_frame(frame, instant_to_stamp(collected_at)).drop(collected_at)
+        stamped = stamp_frame(frame, instant_to_stamp(collected_at), kind).drop(collected_at)
         land_snapshot(stamped, raw_folder(raw_root, kind))
 
 
 def landed_schema(kind: str) -> T.StructType:
     """Schema of a landed raw folder, with the stamp and day from the folder names."""
     base = RAW_STREAMS if kind == "streams" else RAW_GAMES
-    fields = [f for f in base.fields if f.name not in ("source_file", "landed_at")]
-    return T.StructType(fields + [T.StructField("snapshot_date", T.StringType())])
+    return T.StructType(base.fields + [T.StructField("snapshot_date", T.StringType())])
 
 
 def read_landed(spark: SparkSession, raw_root: str, kind: str) -> DataFrame:

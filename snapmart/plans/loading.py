@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.functions.stamps import date_key_to_long, parse_started_at, stamp_to_wallclock
-from snapmart.operators.merge import fold_updates, upsert
+from snapmart.operators.merge import fold_updates, require_unique_keys
 from snapmart.plans.staging import Zones, read_staged
 from snapmart.schemas import GAMES_DIM, STREAMERS_DIM, STREAMS_FCT, column_names
 from snapmart.sources.warehouse import Warehouse
@@ -58,18 +59,6 @@ def dimension_update(staged: DataFrame, dimension: str) -> DataFrame:
     return fold_updates(staged, key, values, order_by="snapshot_date", order_alias="last_updated_date")
 
 
-def merged_dimension(
-    current: DataFrame,
-    staged: DataFrame,
-    dimension: str,
-    *,
-    newer_by: str | None = None,
-) -> DataFrame:
-    """The dimension after upserting the staged days in ascending day order."""
-    _, key, _ = DIMENSIONS[dimension]
-    return upsert(current, dimension_update(staged, dimension), key, newer_by=newer_by)
-
-
 def upsert_dimension_days(
     spark: SparkSession,
     zones: Zones,
@@ -81,15 +70,16 @@ def upsert_dimension_days(
 ) -> None:
     """Upsert staged days into a dimension; the table is replaced in one commit.
 
-    One day is merged as it was staged (so a repeated key is rejected);
-    several days are first folded into their net update.
+    A key that repeats within a day is rejected, whatever the number of days.
+    Several days are folded into their net update.
     """
     staged_table, key, _ = DIMENSIONS[dimension]
     staged = read_staged(spark, zones, staged_table, days)
     if len(set(days)) == 1:
         warehouse.upsert(dimension, staged_update_rows(staged, dimension), key, newer_by=newer_by)
     else:
-        # A fold is unique per key by construction, so no repeated-key check is needed.
+        require_unique_keys(staged.select(F.concat_ws("@", key, "snapshot_date").alias(key)), key)
+        # A fold holds each key once by construction.
         warehouse.upsert(dimension, dimension_update(staged, dimension), key, newer_by=newer_by, unique=True)
 
 

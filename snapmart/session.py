@@ -10,6 +10,7 @@ temporary directory.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -33,6 +34,8 @@ def shared_root(spark: SparkSession) -> str:
             configured = tempfile.mkdtemp(prefix="snapmart-checkpoints-")
             spark.conf.set("spark.checkpoint.dir", configured)
         return configured.rstrip("/")
+    if not configured and not re.match(r"local(\[[^-]*)?$", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="snapmart-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -133,7 +133,7 @@ class Warehouse:
             location = f"{self.root}/{table}"
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet "
-                f"PARTITIONED BY ({parts}) LOCATION '{location}'"
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({parts}) LOCATION '{location}'"
             )
         if rows is not None:
             self.append(table, rows)
@@ -160,19 +160,13 @@ class Warehouse:
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``rows``; others stay.
 
-        ``insertInto`` takes the overwrite mode from the session, not from a
-        writer option, so dynamic mode is set for the duration of the insert.
+        The table itself carries the dynamic overwrite mode, so reloads that run
+        side by side don't depend on a setting of the session.
         """
         if self.row_level:
             rows.select(*self.columns(table)).writeTo(self.name(table)).overwritePartitions()
             return
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
+        rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name(table))
 
     def upsert(self, table: str, updates: DataFrame, key: str, *, newer_by: str | None = None, unique: bool = False) -> None:
