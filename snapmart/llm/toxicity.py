@@ -68,7 +68,8 @@ def sample_words(docs: DataFrame, labels: DataFrame, confirmed: int, unlabelled:
         .union(some(docs.select("doc_id"), unlabelled).withColumn("toxic", F.lit(0)))
     )
 
-    texts = docs.select("doc_id", "text").join(sampled, "doc_id").select("toxic", bytes_of())
+    # The samples have a fixed size, so their ids go to the texts and not the other way.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("toxic", bytes_of())
     # Words cross as hexadecimal text so that any bytes are kept.
     as_text = lambda: lambda toxic, data: ((toxic, " ".join(w.hex() for w in set(split_words(data)))),)
     return settled(map_rows(texts, {"toxic": "int", "words": "string"}, as_text))
