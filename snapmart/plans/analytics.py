@@ -351,11 +351,16 @@ def poll_intervals(raw_streams: DataFrame, slot_seconds: int = SLOT_SECONDS) ->
 def viewer_hours(raw_streams: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per day and category: estimated hours watched, each poll's viewers times its interval."""
     intervals = poll_intervals(raw_streams).select("snapshot_datetime", "interval_s")
-    return (
+    # One row per poll and category reaches the join, however many broadcasts a poll has.
+    per_poll = (
         _daily(_obs(raw_streams, deduplicated))
-        .join(intervals, "snapshot_datetime")
+        .groupBy("snapshot_date", "snapshot_datetime", "game_id")
+        .agg(F.sum("viewer_count").alias("viewers"))
+    )
+    return (
+        per_poll.join(intervals, "snapshot_datetime")
         .groupBy("snapshot_date", "game_id")
-        .agg((F.sum(F.col("viewer_count") * F.col("interval_s")) / F.lit(3600.0)).alias("hours_watched"))
+        .agg((F.sum(F.col("viewers") * F.col("interval_s")) / F.lit(3600.0)).alias("hours_watched"))
     )
 
 

@@ -39,7 +39,7 @@ def dedupe_fact_days(ws: Workspace) -> list[int]:
         # The rewrite reads the partitions it replaces: materialise the repaired
         # rows in the shared checkpoint folder first, so the overwrite no longer
         # depends on the files it deletes.
-        ws.warehouse.replace_partitions("streams_fct", repaired.checkpoint(eager=True))
+        ws.warehouse.replace_partitions("streams_fct", repaired.checkpoint(eager=True).hint("rebalance", "snapshot_date"))
     return days
 
 

@@ -83,6 +83,24 @@ def upsert_dimension_days(
         warehouse.upsert(dimension, dimension_update(staged, dimension), key, newer_by=newer_by, unique=True)
 
 
+def touched_history(spark: SparkSession, zones: Zones, dimension: str, days: Sequence[str]) -> DataFrame:
+    """All staged rows, of any day, of the keys staged on ``days``."""
+    staged_table, key, _ = DIMENSIONS[dimension]
+    keys = read_staged(spark, zones, staged_table, days).select(key).distinct()
+    return read_staged(spark, zones, staged_table).join(keys, key, "left_semi")
+
+
+def refold_dimension_days(spark: SparkSession, zones: Zones, warehouse: Warehouse, dimension: str, days: Sequence[str]) -> None:
+    """Bring a dimension in line with restaged ``days``.
+
+    The keys of these days are folded anew from all their staged days, so a
+    restaged old day gives a value exactly where no later day has one. A
+    stored row that is newer than all staged days of its key stays.
+    """
+    update = dimension_update(touched_history(spark, zones, dimension, days), dimension)
+    warehouse.upsert(dimension, update, DIMENSIONS[dimension][1], newer_by="last_updated_date", unique=True)
+
+
 def load_fact_days(
     spark: SparkSession,
     zones: Zones,

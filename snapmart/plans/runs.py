@@ -20,7 +20,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import (
@@ -31,7 +31,7 @@ from snapmart.functions.dates import (
 )
 from snapmart.functions.stamps import day_text, file_date_of
 from snapmart.operators.checks import day_status
-from snapmart.plans.loading import REPLACE, load_fact_days, upsert_dimension_days
+from snapmart.plans.loading import REPLACE, load_fact_days, refold_dimension_days, upsert_dimension_days
 from snapmart.plans.quality import late_file_report, raw_files
 from snapmart.plans.staging import Zones, scan_raw, stage_days
 from snapmart.plans.transform import run_requested
@@ -107,14 +107,39 @@ class ReplayResult:
 
 
 def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehouse, runs: DataFrame) -> ReplayResult:
-    """Replay scheduled runs, each seeing only raw files landed by its execution."""
-    scheduled = run_days(runs.where(F.col("run_type") == "scheduled")).select("run_id", "executed_at", "process_date")
+    """Replay scheduled runs, each seeing only raw files landed by its execution.
+
+    Every run appends its rows, also where two runs process the same day. Runs
+    are replayed together up to the first that repeats a day, so the order in
+    which they reach the dimensions stays.
+    """
+    scheduled = (
+        run_days(runs.where(F.col("run_type") == "scheduled"))
+        .select("run_id", "executed_at", "process_date", F.concat_ws("@", "process_date", "run_id").alias("run_day"))
+        .dropDuplicates(["run_day"])
+    )
     # The run log holds one row per requested run: a small, bounded table.
-    plan = scheduled.orderBy("executed_at").collect()
-    days = sorted({r["process_date"] for r in plan})
-    if not days:
-        return ReplayResult([], [])
-    cutoff = F.broadcast(scheduled.select(F.col("process_date").alias("snapshot_date"), "executed_at"))
+    together: list[dict[str, Row]] = []
+    for run in scheduled.orderBy("executed_at", "run_day").collect():
+        if not together or run["process_date"] in together[-1]:
+            together.append({})
+        together[-1][run["process_date"]] = run
+    processed, failed = set(), []
+    for runs_by_day in together:
+        part = scheduled.where(F.col("run_day").isin([run["run_day"] for run in runs_by_day.values()]))
+        run_of_day = {day: run["run_id"] for day, run in runs_by_day.items()}
+        result = _replay_together(spark, zones, warehouse, part, run_of_day)
+        processed.update(result.processed_days)
+        failed += result.failed_runs
+    return ReplayResult(sorted(processed), failed)
+
+
+def _replay_together(
+    spark: SparkSession, zones: Zones, warehouse: Warehouse, scheduled: DataFrame, run_of_day: dict[str, str]
+) -> ReplayResult:
+    """Replay runs that each process another day, as one set of plans."""
+    days = sorted(run_of_day)
+    cutoff = scheduled.select(F.col("process_date").alias("snapshot_date"), "executed_at")
 
     def visible(table: str) -> DataFrame:
         rows = scan_raw(spark, zones, table, days)
@@ -130,7 +155,7 @@ def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehous
         elif any(day not in status[t] for t in status):
             reasons[day] = "no landed raw data"
     ok = [d for d in days if d not in reasons]
-    failed = [(r["run_id"], r["process_date"]) for r in plan if r["process_date"] in reasons]
+    failed = [(run_of_day[day], day) for day in days if day in reasons]
     for run_id, day in failed:
         log.warning("scheduled run %s failed for day %s: %s", run_id, day, reasons[day])
     if ok:
@@ -148,8 +173,8 @@ def replay_scheduled_runs(spark: SparkSession, zones: Zones, warehouse: Warehous
 def repair_late(spark: SparkSession, zones: Zones, warehouse: Warehouse) -> list[str]:
     """Reprocess every day with a late raw file from all its rows.
 
-    The days are restaged, their fact partitions replaced, and the dimensions
-    refolded with the recency rule, so a repaired old day never moves a key
+    The days are restaged, their fact partitions replaced, and the keys they
+    hold refolded from all staged days, so a repaired old day never moves a key
     back from values a later day already set.
     """
     raw_s = read_table(spark, zones.raw_streams, RAW_STREAMS)
@@ -159,8 +184,8 @@ def repair_late(spark: SparkSession, zones: Zones, warehouse: Warehouse) -> list
     if days:
         stage_days(spark, zones, days)
         run_together(
-            lambda: upsert_dimension_days(spark, zones, warehouse, "games_dim", days, newer_by="last_updated_date"),
-            lambda: upsert_dimension_days(spark, zones, warehouse, "streamers_dim", days, newer_by="last_updated_date"),
+            lambda: refold_dimension_days(spark, zones, warehouse, "games_dim", days),
+            lambda: refold_dimension_days(spark, zones, warehouse, "streamers_dim", days),
             lambda: load_fact_days(spark, zones, warehouse, days, mode=REPLACE),
         )
     return days

@@ -101,6 +101,12 @@ def staged_observations(staged_fct: DataFrame) -> DataFrame:
 
 # --- staged zone -----------------------------------------------------------
 
+# What the staged streamers and facts, and the order of arrival, need of a raw row.
+STREAM_COLUMNS = (
+    "id", "user_id", "user_login", "user_name", "game_id", "snapshot_date", "snapshot_datetime", "viewer_count",
+    "title", "started_at", "language", "tags", "is_mature", "_seq",
+)
+
 STAGED_TABLES = {
     "games": STAGED_GAMES,
     "streamers": STAGED_STREAMERS,
@@ -191,7 +197,7 @@ def stage_days(
         write_daily_partition(staged_games(games), zones.staged_path("games"), several_days=several)
 
     def write_streams() -> None:
-        deduped = observations(streams)
+        deduped = observations(streams.select(*(c for c in STREAM_COLUMNS if c in streams.columns)))
         both = "streamers" in tables and "streams_fct" in tables
         if both:
             # One deduplicated input feeds two outputs; keep it for the second write.

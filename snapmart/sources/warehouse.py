@@ -136,7 +136,8 @@ class Warehouse:
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({parts}) LOCATION '{location}'"
             )
         if rows is not None:
-            self.append(table, rows)
+            # Rows of a day come together, so that each day gets few files.
+            self.append(table, rows.hint("rebalance", *partition_by))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's contents in one commit (new folder, then repoint)."""

@@ -33,6 +33,7 @@ from snapmart.plans.loading import (
     REPLACE,
     dimension_update,
     load_fact_days,
+    touched_history,
 )
 from snapmart.plans.staging import Zones, read_staged, stage_days
 from snapmart.schemas import RAW_GAMES, RAW_STREAMS
@@ -103,7 +104,7 @@ class WarehouseRefresh:
     def refold_dimension(self, dim: str, staged_table: str, key: str, days: list[str]) -> None:
         """Recompute the rows of keys staged on ``days``; other rows stay as they are."""
         keys = read_staged(self.spark, self.zones, staged_table, days).select(key).distinct()
-        history = read_staged(self.spark, self.zones, staged_table).join(keys, key, "left_semi")
+        history = touched_history(self.spark, self.zones, dim, days)
         base = self.warehouse.read(dim + BASE_SUFFIX).join(keys, key, "left_semi")
         refreshed = merge_coalesce(base, dimension_update(history, dim), key)
         untouched = self.warehouse.read(dim).join(keys, key, "left_anti")
