@@ -87,7 +87,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         ranks, width = deeper(ranks, width), 2 * width
         due = runs.filter((F.col("lines") >= width) & (F.col("lines") < 2 * width))
         named = named.union(run_names(due, ranks, width))
-    return named
+    # The first copies and the later ones are both found in these rows.
+    return settled(named)
 
 
 def run_names(runs: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
