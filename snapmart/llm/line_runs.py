@@ -70,7 +70,8 @@ def deeper(ranks: DataFrame, width: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Shortest counting runs that occur twice or more: ``name``, ``key``, ``doc_id``, ``start`` and ``lines``."""
     lines = line_rows(docs)
-    shared = lines.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id")
+    # Written first, so that Spark can split the join's tasks at a line that many documents have.
+    shared = settled(lines.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id"))
     tied = settled(with_run_lengths(lines, min_chars).join(shared, "id"))
     ahead = tied.filter("ahead > 1").select("key", "doc_id", F.col("pos").alias("start"), F.col("ahead").alias("lines"))
     back = tied.filter("back > 1").select(
@@ -108,10 +109,11 @@ def later_copies(runs: DataFrame, name: list[str]) -> DataFrame:
 
     The first run of a name, by doc_id and start, stays, and so does one that
     overlaps it. Counting and finding the first is done before the shuffle,
-    so a run shared by most documents is no burden for any task.
+    and the firsts are written before the join, so that Spark can split its
+    tasks at a run that most documents share.
     """
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    firsts = runs.groupBy(*name).agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    firsts = settled(runs.groupBy(*name).agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1"))
     later = runs.join(firsts, name).filter(
         (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + F.col("lines"))
     )
