@@ -7,7 +7,8 @@ information that the term carries about a protected value (their pointwise
 mutual information) as a share of the information in the value itself. The
 share is 1 for a term that only occurs beside the value and about 0 for common
 words. Terms above a threshold, seen beside the value in several different
-contexts, are found too wherever they stand next to it.
+contexts, are found too wherever they stand next to it. ``protected_documents``
+puts a label in the place of all that was found, or removes it.
 
 Everything is expressed in column functions. Positions are counted in code
 points and end before the following character.
@@ -40,6 +41,9 @@ PATTERNS = {
 # A cheap condition that any text with a match meets.
 HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 
+# What stands in a protected text instead of each kind.
+LABELS = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "term": "[private]"}
+
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -150,6 +154,36 @@ def findings(docs: DataFrame, least_share: float = LEAST_SHARE, least_contexts:
     return found.drop("contexts", "chars").join(spans, "key", "left")
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text with the ``label`` of each span in its place; spans that overlap count as one, with the first label."""
+
+    def replace(done: Column, x: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, x["start"] - done["at"])
+        label = F.when(x["start"] >= done["at"], x["label"]).otherwise("")
+        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["text"], between, label).alias("text"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.aggregate(F.array_sort(spans), begin, replace, rest)
+
+
+def protected_documents(docs: DataFrame, labels: dict[str, str] = LABELS) -> DataFrame:
+    """The documents, with all their columns, without personal data and the terms that reveal it.
+
+    A label stands in the place of each finding; kinds without a label are removed.
+    """
+    labelled = lambda kind: F.transform(
+        F.coalesce(kind, F.array()),
+        lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(labels.get(kind, "")).alias("label")),
+    )
+    spans = F.concat(*map(labelled, [*PATTERNS, "term"]))
+    found = findings(docs).select("key", "doc_id", spans.alias("spans")).filter(F.size("spans") > 0).dropDuplicates(["key", "doc_id"])
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"), "text")
+    marked = rows.join(found, F.expr("row_key = key and row.doc_id <=> doc_id"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("spans")))
+    return marked.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
+
+
 def span_list(kind: str) -> Column:
     return F.transform(F.coalesce(kind, F.array()), lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
 

@@ -88,6 +88,23 @@ def test_terms_that_reveal_a_value(make_docs):
         assert "the" not in terms
 
 
+def test_protected_documents(make_docs):
+    # Made-up addresses, numbers and a made-up person with a rare nickname.
+    fillers = [" ".join(f"q{c}{d}" for d in "abcdef") for c in "ghijkl"]
+    named = [f"🙂 {x} write to Zorblax at jo@example.org about the mill" for x in fillers]
+    plain = [f"{PROSE}They write about it."] * 30
+    texts = [*named, named[0], "call +49 (30) 123456-78, or 4111 1111 1111 1111", None, "", *plain]
+    docs = make_docs(texts, [0, 1, 2, 3, 4, 5, 0, *range(7, len(texts))])
+    kept = disclosure.protected_documents(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id, r.text, r.row) for r in kept.fillna("none", "text").collect())
+    hidden = [f"🙂 {x} write to [private] at [email] about the mill" for x in fillers]
+    want = [*hidden, hidden[0], "call [phone], or [card]", "none", "", *plain]
+    assert got == sorted((i, t, "r") for i, t in zip([0, 1, 2, 3, 4, 5, 0, *range(7, len(texts))], want))
+    removed = {r.doc_id: r.text for r in disclosure.protected_documents(docs, {}).collect()}
+    assert removed[7] == "call , or " and removed[1] == f"🙂 {fillers[1]} write to  at  about the mill"
+
+
 def test_benchmark_overlap(make_docs, spark):
     item = "Red green BLUE one two three four five six seven eight nine"
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, "tiny item"), (9, None), (10, "..."), (None, "no id")], "item_id long, text string")
