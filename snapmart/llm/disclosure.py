@@ -7,8 +7,9 @@ information that the term carries about a protected value (their pointwise
 mutual information) as a share of the information in the value itself. The
 share is 1 for a term that only occurs beside the value and about 0 for common
 words. Terms above a threshold, seen beside the value in several different
-contexts, are found too wherever they stand next to it. ``protected_documents``
-puts a label in the place of all that was found, or removes it.
+contexts, are found too, at all their places in every text that holds the
+value. ``protected_documents`` puts a label in the place of all that was found,
+or removes it.
 
 Everything is expressed in column functions. Positions are counted in code
 points and end before the following character.
@@ -19,6 +20,8 @@ don't count as different contexts. Extra columns are ignored or kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +68,23 @@ CHECKS = {
 }
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Start, end and value of each match of a pattern, as an array."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Start, end and value of each ``wanted`` match of a pattern, as an array."""
     # The text between matches gives their places.
     between = F.transform(F.split(text, pattern), F.length)
     found = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     none = F.array().cast("array<struct<start: int, end: int, value: string>>")
 
     def place(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + x["gap"]
-        span = F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"))
-        return F.concat(done, F.array(span))
+        start = done["at"] + x["gap"]
+        end = start + F.length(x["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
+        spans = F.when(wanted(x["value"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     return F.when(F.size(between) == 1, none).otherwise(
-        F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()), none, place)
+        F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()), begin, place, lambda done: done["spans"])
     )
 
 
@@ -90,30 +96,24 @@ def with_findings(docs: DataFrame) -> DataFrame:
 
 
 def contexts(value: Column) -> Column:
-    """A value with the text on both sides of it and where these begin."""
+    """A value with the text on both sides of it and where this begins."""
     begin = F.greatest(value["start"] - CONTEXT_CHARS, F.lit(0))
     return F.struct(
         value["value"].alias("value"),
         begin.alias("begin"),
-        value["end"].alias("end"),
         F.substring("text", begin + 1, value["start"] - begin).alias("before"),
         F.substring("text", value["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after"),
     )
 
 
 def terms_around(found: DataFrame) -> DataFrame:
-    """Each term within reach of a value: ``key``, ``value``, ``context`` (a hash), ``start``, ``end`` and ``term``."""
-    sides = found.select("key", F.explode("contexts").alias("c")).select("key", "c.*")
+    """Each term within reach of a value: ``value``, ``context`` (a hash) and ``term``."""
+    sides = found.select(F.explode("contexts").alias("c")).select("c.*")
     # A word cut off at the outer end of a context is no term.
     before = F.filter(matches(F.col("before"), TERM), lambda x: (x["start"] > 0) | (F.col("begin") == 0))
     after = F.filter(matches(F.col("after"), TERM), lambda x: x["end"] < CONTEXT_CHARS)
-    moved = lambda spans, by: F.transform(
-        spans, lambda x: F.struct((x["start"] + by).alias("start"), (x["end"] + by).alias("end"), F.lower(x["value"]).alias("term"))
-    )
-    spans = F.concat(moved(before, F.col("begin")), moved(after, F.col("end")))
-    return sides.select("key", "value", F.xxhash64("before", "after").alias("context"), F.explode(spans).alias("t")).select(
-        "key", "value", "context", "t.*"
-    )
+    terms = F.transform(F.concat(before, after), lambda x: F.lower(x["value"]))
+    return sides.select("value", F.xxhash64("before", "after").alias("context"), F.explode(terms).alias("term"))
 
 
 def revealing_terms(docs: DataFrame, around: DataFrame, chars: int, least_share: float, least_contexts: int) -> DataFrame:
@@ -143,15 +143,20 @@ def findings(docs: DataFrame, least_share: float = LEAST_SHARE, least_contexts:
     """Per row: ``key``, ``doc_id``, the matches of each kind and the revealing ``term`` spans."""
     found = with_findings(docs.select(row_key().alias("key"), "doc_id", "text"))
     values = F.concat(*(F.coalesce(kind, F.array()) for kind in PATTERNS))
-    found = settled(found.withColumn("contexts", F.transform(values, contexts)).withColumn("chars", F.length("text")).drop("text"))
+    found = found.withColumn("contexts", F.transform(values, contexts)).withColumn("chars", F.length("text"))
+    # Only texts that hold a value are searched for terms.
+    found = settled(found.withColumn("text", F.when(F.size("contexts") > 0, F.col("text"))))
     chars = found.agg(F.sum("chars")).first()[0] or 0
-    around = settled(terms_around(found))
-    spans = (
-        around.join(revealing_terms(docs, around, chars, least_share, least_contexts), ["value", "term"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("term").alias("value")))).alias("term"))
+    pairs = settled(revealing_terms(docs, settled(terms_around(found)), chars, least_share, least_contexts))
+    held = found.select("key", F.explode(F.array_distinct("contexts.value")).alias("value"))
+    terms = held.join(pairs, "value").groupBy("key").agg(F.collect_set("term").alias("terms"))
+    places = matches(F.col("text"), TERM, lambda value: F.array_contains("terms", F.lower(value)))
+    return (
+        found.drop("contexts", "chars")
+        .join(terms, "key", "left")
+        .withColumn("term", F.when(F.col("terms").isNotNull(), places))
+        .drop("text", "terms")
     )
-    return found.drop("contexts", "chars").join(spans, "key", "left")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

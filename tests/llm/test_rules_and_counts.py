@@ -88,6 +88,18 @@ def test_terms_that_reveal_a_value(make_docs):
         assert "the" not in terms
 
 
+def test_revealing_terms_far_from_the_value(make_docs):
+    # A made-up person whose rare nickname also stands far from the address.
+    fillers = [" ".join(f"q{c}{d}" for d in "abcdef") for c in "ghijkl"]
+    texts = [f"{x} write to Zorblax at jo@example.org about the mill" for x in fillers]
+    texts = [f"{texts[0]} {PROSE * 2} ZORBLAX", *texts[1:], PROSE * 300, "Zorblax without the address"]
+    for r in disclosure.disclosure_report(make_docs(texts)).collect():
+        spans = [s.split(":") for s in r.spans.split(",") if s]
+        found = [texts[r.doc_id][int(a) : int(b)] for kind, a, b in spans if kind == "term"]
+        want = ["Zorblax", "ZORBLAX"] if r.doc_id == 0 else ["Zorblax"] * (r.doc_id < len(fillers))
+        assert [x for x in found if x.lower() == "zorblax"] == want
+
+
 def test_protected_documents(make_docs):
     # Made-up addresses, numbers and a made-up person with a rare nickname.
     fillers = [" ".join(f"q{c}{d}" for d in "abcdef") for c in "ghijkl"]
