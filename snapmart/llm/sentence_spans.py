@@ -7,8 +7,10 @@ texts. Only the shortest runs that count are hashed, those that begin and
 those that end at each sentence. Longer repeated runs are unions of them.
 
 A sentence ends after a full stop, question or exclamation mark that a blank
-follows, at a line break, or after 25 words, so that text without marks has
-sentences too. Runs are compared word by word, whatever the blanks between.
+follows, or at a line break. Longer ones than 25 words are cut into pieces that
+count as sentences, so that text without marks has them too. The words around a
+place decide whether it is cut, so a passage falls into the same pieces in
+every text. Runs are compared word by word, whatever the blanks between.
 
 Null and empty texts stay as they are. Rows that repeat both id and text are
 one document and keep the same sentences. Extra columns are kept.
@@ -17,6 +19,7 @@ one document and keep the same sentences. Extra columns are kept.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,10 +32,22 @@ from snapmart.llm.line_runs import later_copies, with_marks
 LEAST_SENTENCES = 2
 LEAST_WORDS = 20
 MOST_WORDS = 25
+NEIGHBOURS = 2
 
 SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t\v\f\r]+|\n")
 
 
+def piece_starts(words: list[bytes]) -> list[int]:
+    """Where the pieces of a long sentence begin: at words whose hash no neighbour's is below, or after 25 words."""
+    hashes = [crc32(w) for w in words]
+    starts = [0]
+    for i in range(1, len(words)):
+        smallest = hashes[i] <= hashes[i - 1] and hashes[i] == min(hashes[max(0, i - NEIGHBOURS) : i + NEIGHBOURS + 1])
+        if smallest or i - starts[-1] == MOST_WORDS:
+            starts.append(i)
+    return starts
+
+
 def sentences(data: bytes) -> list[tuple[int, int, list[bytes]]]:
     """Start, end and words of each sentence, in bytes; together they cover the text but for outer blanks."""
     out, start = [], 0
@@ -43,9 +58,9 @@ def sentences(data: bytes) -> list[tuple[int, int, list[bytes]]]:
                 out.append((start, end, words))
         else:
             found = [m.start() for m in re.finditer(rb"\S+", data[start:end])]
-            for i in range(0, len(words), MOST_WORDS):
-                last = start + found[i + MOST_WORDS] if i + MOST_WORDS < len(words) else end
-                out.append((start + found[i], last, words[i : i + MOST_WORDS]))
+            starts = piece_starts(words)
+            for i, j in zip(starts, [*starts[1:], len(words)]):
+                out.append((start + found[i], start + found[j] if j < len(words) else end, words[i:j]))
         start = following
     return out
 

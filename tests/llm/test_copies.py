@@ -52,6 +52,18 @@ def test_sentence_spans(make_docs):
     assert got[0] == texts[0] and got[1] == "Another. Rest." and got[2] == "" and got[3] is None and got[4] == ""
 
 
+def test_passages_inside_long_sentences(make_docs):
+    # Made-up words; the number of words before the passage differs.
+    passage = " ".join(f"shared{i * i}" for i in range(50))
+    texts = [f"{'a b c d e f g h i j k l '[: 2 * n]}{passage} end{n}" for n in range(12)]
+    texts += ["one " + "again " * 50 + "two", "three four " + "again " * 55 + "five"]
+    got = {r.doc_id: r.text for r in sentence_spans.sentence_report(make_docs(texts)).collect()}
+    assert got[0] == texts[0]
+    for n in range(1, 12):
+        assert got[n].count("shared") < 25 and got[n].endswith(f"end{n}")
+    assert got[13].count("again") < 25 and got[13].startswith("three four ") and got[13].endswith("five")
+
+
 def test_fingerprints_and_groups(make_docs, odd_texts):
     words = PROSE.split()
     rng = random.Random(3)
