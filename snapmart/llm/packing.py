@@ -23,11 +23,12 @@ an id are packed like any other, and extra columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from zlib import crc32
 
@@ -42,6 +43,7 @@ from snapmart.llm.common import map_rows, settled
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_CACHE = 300_000
 
 # How the vocabulary's tokenizer splits text before it merges bytes.
@@ -59,15 +61,21 @@ LENGTH_PREMIUM = 1.1
 class WordTokens(dict):
     """Token ids of words as little-endian 32-bit numbers; forgets all words when full."""
 
-    def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as lines:
+    def __init__(self, tokenizer_dir: str):
+        with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # Added tokens have an id of their own wherever a text spells them. None holds a blank, so words keep them whole.
+        with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.holds_added = re.compile("|".join(map(re.escape, added))).search
+        self.encode, self.encode_added = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_CACHE:
             self.clear()
-        ids = self[word] = np.array(self.encode(word), "<u4").tobytes()
+        encode = self.encode_added if self.holds_added(word) else self.encode
+        ids = self[word] = np.array(encode(word), "<u4").tobytes()
         return ids
 
     def of_text(self, text: str) -> bytes:
@@ -76,17 +84,16 @@ class WordTokens(dict):
 
 
 @lru_cache(maxsize=1)
-def word_tokens(ranks_path: str) -> WordTokens:
-    return WordTokens(ranks_path)
+def word_tokens(tokenizer_dir: str) -> WordTokens:
+    return WordTokens(tokenizer_dir)
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Per piece: doc_id, piece, start, length, ids_crc32 and the ``part`` of the job that made it."""
-    path = os.path.join(tokenizer_dir, RANKS_FILE)
     separator = np.array([SEPARATOR], "<u4").tobytes()
 
     def start():
-        tokens = word_tokens(path)
+        tokens = word_tokens(tokenizer_dir)
         part = TaskContext.get().partitionId()
 
         def each(doc_id: int, text: str | None):
@@ -202,7 +209,7 @@ def packed(
 ) -> DataFrame:
     """Per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
 
-    ``tokenizer_dir`` holds the vocabulary file on every machine; by default
+    ``tokenizer_dir`` holds the vocabulary files on every machine; by default
     the environment variable TOKENIZER_DIR names it.
     """
     spark = docs.sparkSession

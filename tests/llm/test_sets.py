@@ -11,8 +11,7 @@ from snapmart.llm import packing, sharding, toxicity
 
 def test_packed_pieces_rebuild_the_tokens(make_docs, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*odd_texts, " a\n b\t\tc ", "it's  'll\r\n x  <|endoftext|>"]
+    texts = [*odd_texts, " a\n b\t\tc ", "it's  'll\r\n x  <|endoftext|>", "a<|endoftext|> b <|endoftext|><|endoftext|>\n\n c <|endoftext|"]
     rows = packing.packed(make_docs(texts), sequence_tokens=64, rounds=30).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
