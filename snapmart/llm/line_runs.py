@@ -32,22 +32,27 @@ from snapmart.llm.common import BLANKS, row_key, settled
 MIN_CHARS = 50
 
 
-def line_rows(docs: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``pos``, line ``id`` and ``chars`` of every line that isn't blank."""
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and the ``hashed`` lines (``id`` and ``chars``) of every row, without blank ones."""
     trimmed = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS))), lambda x: x != "")
     hashed = F.transform(trimmed, lambda x: F.struct(F.xxhash64(x).alias("id"), F.length(x).alias("chars")))
-    return docs.select("doc_id", row_key().alias("key"), F.posexplode(hashed).alias("pos", "line")).select(
+    return docs.select(row_key().alias("key"), "doc_id", hashed.alias("hashed"))
+
+
+def line_rows(hashed: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``pos``, line ``id`` and ``chars`` of every hashed line."""
+    return hashed.select("key", "doc_id", F.posexplode("hashed").alias("pos", "line")).select(
         "key", "doc_id", "pos", "line.id", "line.chars"
     )
 
 
 def with_run_lengths(lines: DataFrame, min_chars: int) -> DataFrame:
     """Add how many lines the shortest run that counts has, from (``ahead``) and up to (``back``) each line."""
-    of_doc = Window.partitionBy("key").orderBy("pos")
+    of_doc = Window.partitionBy("key", "doc_id").orderBy("pos")
     ends = lines.withColumn("end", F.sum("chars").over(of_doc.rowsBetween(Window.unboundedPreceding, 0)))
     ends = ends.withColumn("start", F.col("end") - F.col("chars"))
-    ahead = Window.partitionBy("key").orderBy("start").rangeBetween(0, min_chars - 1)
-    back = Window.partitionBy("key").orderBy("end").rangeBetween(1 - min_chars, 0)
+    ahead = Window.partitionBy("key", "doc_id").orderBy("start").rangeBetween(0, min_chars - 1)
+    back = Window.partitionBy("key", "doc_id").orderBy("end").rangeBetween(1 - min_chars, 0)
     enough = lambda w: F.when(F.sum("chars").over(w) >= min_chars, F.count("*").over(w))
     return ends.withColumn("ahead", enough(ahead)).withColumn("back", enough(back)).drop("start", "end")
 
@@ -69,10 +74,12 @@ def deeper(ranks: DataFrame, width: int) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Shortest counting runs that occur twice or more: ``name``, ``key``, ``doc_id``, ``start`` and ``lines``."""
-    lines = line_rows(docs)
+    hashed = hashed_lines(docs)
+    # Rows that repeat both id and text are one document.
+    once = hashed.groupBy("key", "doc_id").agg(F.first("hashed").alias("hashed"))
     # Written first, so that Spark can split the join's tasks at a line that many documents have.
-    shared = settled(lines.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id"))
-    tied = settled(with_run_lengths(lines, min_chars).join(shared, "id"))
+    shared = settled(line_rows(hashed).groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id"))
+    tied = settled(with_run_lengths(line_rows(once), min_chars).join(shared, "id"))
     ahead = tied.filter("ahead > 1").select("key", "doc_id", F.col("pos").alias("start"), F.col("ahead").alias("lines"))
     back = tied.filter("back > 1").select(
         "key", "doc_id", (F.col("pos") - F.col("back") + 1).alias("start"), F.col("back").alias("lines")
@@ -83,7 +90,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     id_ = F.col("id")
     single = tied.filter(F.col("chars") >= min_chars)
     named = single.select(F.lit(1).cast("long").alias("lines"), id_.alias("a"), id_.alias("b"), "key", "doc_id", F.col("pos").alias("start"))
-    ranks, width = tied.select("key", "pos", id_.alias("rank")).distinct(), 1
+    ranks, width = tied.select("key", "pos", id_.alias("rank")), 1
     while 2 * width <= longest:
         ranks, width = deeper(ranks, width), 2 * width
         due = runs.filter((F.col("lines") >= width) & (F.col("lines") < 2 * width))

@@ -36,6 +36,13 @@ def test_line_runs(make_docs):
     assert got == removed_lines(texts, 30)
 
 
+def test_line_runs_of_repeated_rows(make_docs):
+    text = "\n".join(["a" * 5, "b" * 5, "c" * 20, "d" * 20])
+    docs = make_docs([text, text, text, text, text], [1, 1, 2, None, None])
+    got = line_runs.without_repeated_lines(docs, 50).select("row.doc_id", "n_removed").collect()
+    assert sorted((r.doc_id or 9, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 4), (9, 4), (9, 4)]
+
+
 def test_cleaned_documents(make_docs):
     long_line = "This line has more than fifty characters, as lines of prose do."
     docs = make_docs([f"a\n\n{long_line}\nb", f"{long_line}\nc", long_line, None, "", long_line], [1, 2, 3, 4, None, None])
