@@ -60,7 +60,7 @@ PROSE_RULES = (
     Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=20),
     Rule("symbols_per_word", "n_symbols / nullif(n_words, 0)", most=0.1),
     Rule("stop_words", "n_stop_words / nullif(n_words, 0)", least=0.02),
-    Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.3),
+    Rule("repeated_lines", "dup_line_chars / nullif(line_chars, 0)", most=0.3),
 )
 
 
@@ -87,6 +87,8 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.length(F.array_join("lines", "")).cast("long").alias("line_chars"),
+        (F.length(F.array_join("lines", "")) - F.length(F.array_join(F.array_distinct("lines"), ""))).cast("long").alias("dup_line_chars"),
         F.size("words").cast("long").alias("n_words"),
         F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.when(F.size("words") > width, F.transform("words", lambda w: F.xxhash64(w))).alias("windows"),

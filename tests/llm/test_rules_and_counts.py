@@ -38,6 +38,12 @@ def test_quality_keeps_prose_and_columns(make_docs):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_lines_are_no_reason_to_drop(make_docs):
+    other = "A second line with words of its own, for the reader to see that the text is more than a copy of one line."
+    docs = make_docs([f"Next\n{PROSE}\nNext\nNext", f"{PROSE}\n{PROSE}\n{other}"])
+    assert [r.doc_id for r in quality.good_documents(docs).collect()] == [0]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
