@@ -84,3 +84,18 @@ def map_rows(df: DataFrame, columns: dict[str, str], start: Callable[[], Callabl
 def bytes_of(text_column: str = "text") -> Column:
     """The UTF-8 bytes of a text, empty for null."""
     return F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+
+
+def words_in_parts(data: bytes, word_bytes: bytes, part: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in lists of bounded length, however long the text is.
+
+    ``word_bytes`` maps each byte to itself, to another letter, or to a blank
+    where it separates words.
+    """
+    data = data.translate(word_bytes)
+    at = 0
+    while at < len(data):
+        end = data.find(b" ", at + part)
+        end = len(data) if end < 0 else end
+        yield data[at:end].split()
+        at = end

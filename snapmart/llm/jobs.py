@@ -14,13 +14,25 @@ from snapmart.llm import (
     overlap,
     packing,
     quality,
+    ranked_search,
     sentence_spans,
     sharding,
     simhash,
+    source_audit,
     token_counts,
     toxicity,
+    url_filters,
 )
 from snapmart.llm.common import read_table
+from snapmart.llm.url_filters import ALLOW, BLOCK, Rule
+
+# Sites and language sections that the page filter keeps or leaves out.
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +83,18 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the unigram tokens of every document."""
     return token_counts.token_report(read_table(spark, tables_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the words of every source with those of other sources and of its language."""
+    return source_audit.source_report(read_table(spark, tables_dir, "documents"))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the URL of every page by the allow and block rules."""
+    return url_filters.url_report(read_table(spark, tables_dir, "pages"), URL_RULES)
