@@ -38,9 +38,6 @@ COUNTED_WORDS = 200_000
 # Letters become lower case, other ASCII characters become blanks; bytes of characters beyond ASCII belong to words.
 LETTER_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
-COUNTS = pa.schema(
-    [("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())]
-)
 PAIRS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
 
@@ -58,14 +55,18 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by language and source, added up within the task."""
+    """Occurrences and documents of each term of a language by source, added up within the task."""
     occurrences, documents = defaultdict(Counter), defaultdict(Counter)
 
-    def counted() -> pa.RecordBatch:
-        rows = [(*key, w.decode(), n, documents[key][w]) for key, words in occurrences.items() for w, n in words.items()]
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (lang, source), words in occurrences.items():
+            docs = documents[lang, source]
+            terms = pa.array(list(words), pa.binary()).cast(pa.string())
+            counts = (pa.array(list(map(c.get, words)), pa.int64()) for c in (words, docs))
+            columns = [pa.repeat(lang, len(words)), pa.repeat(source, len(words)), terms, *counts]
+            yield pa.record_batch(columns, ["lang", "source", "term", "n", "docs"])
         occurrences.clear()
         documents.clear()
-        return pa.record_batch([pa.array(v, f.type) for v, f in zip(zip(*rows), COUNTS)], schema=COUNTS)
 
     held = 0
     for batch in batches:
@@ -80,10 +81,10 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 documents[key].update(words.keys() if n == 1 else dict.fromkeys(words, n))
                 held += len(documents[key]) - before
             if held > COUNTED_WORDS:
-                yield counted()
+                yield from counted()
                 held = 0
     if held:
-        yield counted()
+        yield from counted()
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -95,7 +96,12 @@ def share(count: Column, total: Column, terms: Column) -> Column:
 def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``lang``, ``term``, its count ``n`` and ``sources`` (source and count), for terms of enough documents."""
     counts = distinct_texts(docs).mapInArrow(count_words, "lang string, source string, term string, n long, docs long")
-    by_source = counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # The tasks have added up their own texts. Dealt by term once, both sums need no further shuffle.
+    by_source = (
+        counts.repartition("lang", "term")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    )
     terms = by_source.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources")
     )
@@ -180,7 +186,8 @@ def source_report(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     """Per language and source: all other sources by distance (``pair``) and the terms it overuses most (``term``)."""
     terms = settled(kept_terms(docs, min_documents))
     totals = settled(language_totals(docs, terms))
-    shares = terms.join(totals, "lang").select(
+    # One number for each source of a language, of which the result has all pairs: small enough for every task.
+    shares = terms.join(F.broadcast(totals), "lang").select(
         "lang",
         "term",
         share(F.col("n"), F.col("total"), F.col("terms")).alias("q"),
