@@ -144,9 +144,9 @@ def day_text(date: Column | str) -> Column:
 
 def timestamp_from_nanos(nanos: Column | str) -> Column:
     """Epoch nanoseconds (as read with ``spark.sql.legacy.parquet.nanosAsLong``)
-    as a microsecond ``timestamp``, the precision Spark stores."""
-    n = _col(nanos)
-    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("bigint"))
+    as a microsecond ``timestamp``, the precision Spark stores; a part of a microsecond is cut off downwards."""
+    n = _col(nanos).cast("bigint")
+    return F.timestamp_micros(F.call_function("div", n - F.pmod(n, F.lit(1000)), F.lit(1000)))
 
 
 def prefer_new_value(new: Column | str, old: Column | str) -> Column:

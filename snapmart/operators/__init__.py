@@ -2,7 +2,7 @@
 
 from snapmart.operators.checks import MisdatedRowsError, MissingDatesError, validate_days, validate_tables
 from snapmart.operators.dedup import distinct_rows, keep_first, latest_per_key, sort_newest_first
-from snapmart.operators.history import change_report, value_changes
+from snapmart.operators.history import change_report, value_changes, versions, with_version_then
 from snapmart.operators.merge import (
     DuplicateKeyError,
     SchemaMismatchError,
@@ -11,6 +11,7 @@ from snapmart.operators.merge import (
     merge_coalesce,
     upsert,
 )
+from snapmart.operators.reconcile import compare_keys, difference_report
 
 __all__ = [
     "DuplicateKeyError",
@@ -18,6 +19,8 @@ __all__ = [
     "MissingDatesError",
     "SchemaMismatchError",
     "change_report",
+    "compare_keys",
+    "difference_report",
     "distinct_rows",
     "duplicate_keys",
     "fold_updates",
@@ -29,4 +32,6 @@ __all__ = [
     "validate_days",
     "validate_tables",
     "value_changes",
+    "versions",
+    "with_version_then",
 ]

@@ -97,6 +97,16 @@ STREAMERS_DIM = _struct(
     ("last_updated_date", _S),
 )
 
+# Every version of a streamer's names with the days it was valid.
+STREAMERS_DIM_HISTORY = _struct(
+    ("user_id", _S),
+    ("version", T.IntegerType()),
+    ("user_login", _S),
+    ("user_name", _S),
+    ("valid_from", _S),
+    ("valid_to", _S),
+)
+
 STREAMS_FCT = _struct(
     ("stream_id", _S),
     ("user_id", _S),

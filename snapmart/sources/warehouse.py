@@ -170,6 +170,23 @@ class Warehouse:
         rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name(table))
 
+    def replace_days(self, table: str, days: Sequence[int], rows: DataFrame, by: str = "snapshot_date") -> None:
+        """Make ``rows`` all that the partitioned table holds of ``days``; a day without rows ends up empty."""
+        rows = rows.where(F.col(by).isin(list(days)))
+        filled = {r[0] for r in rows.select(by).distinct().collect()}
+        if filled:
+            self.replace_partitions(table, rows.hint("rebalance", by))
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(table).schema if f.name != by)
+        for day in sorted(set(days) - filled):
+            if self.row_level:
+                self.spark.sql(f"DELETE FROM {self.name(table)} WHERE `{by}` = {int(day)}")
+            else:
+                # Overwriting one named partition with no rows clears it.
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{by}` = {int(day)}) SELECT {nothing} WHERE false"
+                )
+        self.spark.catalog.refreshTable(self.name(table))
+
     def upsert(self, table: str, updates: DataFrame, key: str, *, newer_by: str | None = None, unique: bool = False) -> None:
         """Merge ``updates`` into a dimension: incoming nulls never erase stored values.
 

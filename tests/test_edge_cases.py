@@ -288,6 +288,10 @@ def test_nanosecond_timestamps_and_newest_first_order(spark):
     nanos = spark.createDataFrame([(1_735_790_706_123_456_789,)], "n bigint")
     wall = nanos.select(utc_wallclock(timestamp_from_nanos("n"))).first()[0]
     assert wall == dt.datetime(2025, 1, 2, 4, 5, 6, 123456)
+    # Whole and broken microseconds, before 1970 too.
+    values = [sign * (1_745_518_464_696_528_000 + i * 999_999_999_937) for i in range(4000) for sign in (1, -1)] + [0, 999, -1, -1000]
+    micros = spark.createDataFrame([(v,) for v in values], "n bigint").select("n", F.unix_micros(timestamp_from_nanos("n")))
+    assert all(r[1] == r[0] // 1000 for r in micros.collect())
     rows = spark.createDataFrame([("a", "20250101_T000000Z"), ("b", None), ("c", "20250101_T040000Z")], "k string, snapshot_datetime string")
     ordered = [r.k for r in sort_newest_first(rows.coalesce(1)).collect()]
     assert ordered == ["c", "a", "b"]
