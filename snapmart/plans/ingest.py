@@ -26,16 +26,23 @@ from snapmart.sources.sinks import land_snapshot
 
 
 def stamp_frame(frame: DataFrame, stamp: str | Column, kind: str) -> DataFrame:
-    """Add the poll stamp text, its day, the rows' arrival order, the file name of the poll and the landing time."""
+    """Add the poll stamp text, its day, the rows' arrival order, the file name of the poll and the landing time.
+
+    A frame that carries ``source_file`` or ``landed_at`` (a poll collected
+    elsewhere) keeps them.
+    """
     s = F.lit(stamp) if isinstance(stamp, str) else stamp
+    named = {
+        "source_file": F.concat(F.lit(f"raw/{kind}/{kind}_"), s, F.lit(".parquet")),
+        "landed_at": F.current_timestamp(),
+    }
     return (
         # Increasing along the frame's partition and row order, as read or as
         # sorted, without a shuffle: the rows' arrival order.
         frame.withColumn("_seq", F.monotonically_increasing_id())
         .withColumn("snapshot_datetime", s)
         .withColumn("snapshot_date", stamp_day_prefix(s))
-        .withColumn("source_file", F.concat(F.lit(f"raw/{kind}/{kind}_"), s, F.lit(".parquet")))
-        .withColumn("landed_at", F.current_timestamp())
+        .withColumns({name: value for name, value in named.items() if name not in frame.columns})
     )
 
 

@@ -50,34 +50,36 @@ def with_snapshot_date(df: DataFrame, stamp: str = "snapshot_datetime") -> DataF
     return df.withColumn("snapshot_date", snapshot_date_of(stamp))
 
 
-def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
     """Raw streams without repeats: one row per (id, stamp), the earliest arrival.
 
+    With ``per``, for each value of these columns by itself.
+
     ``cluster_by`` (a subset of the key, e.g. ``["id"]``) hash-partitions the
     rows once so that a later aggregation on those columns reuses the
     partitioning instead of shuffling again.
     """
     if cluster_by:
         raw_streams = raw_streams.repartition(*cluster_by)
-    return keep_first(raw_streams, OBSERVATION_KEY)
+    return keep_first(raw_streams, [*per, *OBSERVATION_KEY])
 
 
-def staged_games(raw_games: DataFrame) -> DataFrame:
-    """Per day and category, the latest row, projected to the staged columns."""
+def staged_games(raw_games: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per day (and ``per`` column) and category, the latest row, projected to the staged columns."""
     rows = raw_games if "snapshot_date" in raw_games.columns else with_snapshot_date(raw_games)
-    latest = latest_per_key(rows, ["snapshot_date", "id"])
-    return latest.select(F.col("id").alias("game_id"), "name", "box_art_url", "snapshot_date")
+    latest = latest_per_key(rows, [*per, "snapshot_date", "id"])
+    return latest.select(F.col("id").alias("game_id"), "name", "box_art_url", "snapshot_date", *per)
 
 
-def staged_streamers(deduped_streams: DataFrame) -> DataFrame:
-    """Per day and streamer, the latest identity row among deduplicated observations."""
+def staged_streamers(deduped_streams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per day (and ``per`` column) and streamer, the latest identity row among deduplicated observations."""
     rows = deduped_streams if "snapshot_date" in deduped_streams.columns else with_snapshot_date(deduped_streams)
-    latest = latest_per_key(rows, ["snapshot_date", "user_id"])
-    return latest.select("user_id", "user_login", "user_name", "snapshot_date")
+    latest = latest_per_key(rows, [*per, "snapshot_date", "user_id"])
+    return latest.select("user_id", "user_login", "user_name", "snapshot_date", *per)
 
 
-def staged_streams_fct(deduped_streams: DataFrame) -> DataFrame:
-    """Deduplicated observations projected to the staged fact columns."""
+def staged_streams_fct(deduped_streams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated observations projected to the staged fact columns (and ``per``)."""
     rows = deduped_streams if "snapshot_date" in deduped_streams.columns else with_snapshot_date(deduped_streams)
     return rows.select(
         F.col("id").alias("stream_id"),
@@ -91,6 +93,7 @@ def staged_streams_fct(deduped_streams: DataFrame) -> DataFrame:
         "language",
         "tags",
         "is_mature",
+        *per,
     )
 
 

@@ -73,6 +73,10 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def tables(self) -> list[str]:
+        """The names of all tables of the warehouse."""
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
