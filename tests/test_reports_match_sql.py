@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapmart.plans import analytics, quality, reference_sql
+from snapmart.plans import analytics, audience, quality, reference_sql
 from tests.compare import assert_same_rows
 
 REPORTS = {
@@ -25,6 +25,8 @@ REPORTS = {
     "late_rows_per_day": quality.late_rows_per_day,
     "streamer_cohort_retention": analytics.streamer_cohort_retention,
     "broadcast_segments_by_gap": analytics.broadcast_segments_by_gap,
+    "related_categories": audience.related_categories,
+    "category_audience_concentration": audience.category_audience_concentration,
     "viewer_hours_per_game_day": analytics.viewer_hours_per_game_day,
 }
 
