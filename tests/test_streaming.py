@@ -16,6 +16,8 @@ from snapmart.schemas import RAW_GAMES, RAW_STREAMS
 from snapmart.session import new_run_folder
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import WarehouseRefresh, landing_monitor, leaderboard, run_refresh
+from snapmart.streaming.broadcasts import read_ended_broadcasts, report_ended_broadcasts
+from snapmart.streaming.sources import RawSource
 
 UTC = dt.timezone.utc
 
@@ -103,3 +105,38 @@ def test_refresh_with_late_files_equals_backfill(spark):
         ("20250101_T200000Z", 1, "g2", 30),
         ("20250102_T000000Z", 1, "g1", 7),
     ]
+
+
+def test_broadcasts_are_reported_once_when_surely_ended(spark):
+    root = new_run_folder(spark, "ended-test")
+    seen = [
+        # A day between polls belongs to one broadcast, a second more begins another.
+        ("a", "20250101_T000000Z", 5, 0), ("a", "20250102_T000000Z", 9, 0), ("a", "20250103_T000001Z", 2, 0),
+        # A repeat that arrives later doesn't count, a late file does.
+        ("b", "20250101_T000000Z", 7, 0), ("b", "20250101_T000000Z", 99, 0), ("b", "20250101_T200000Z", 1, 2),
+        # Ended exactly four days before the newest poll, and a second less.
+        ("c", "20250104_T000000Z", 3, 1), ("d", "20250104_T000001Z", 4, 1),
+        ("e", "20250103_T190000Z", 6, 2), ("e", "20250108_T000000Z", 6, 3),
+    ]
+    landed = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    waves = [
+        frame(spark, RAW_STREAMS, [stream_row(i, s, stamp, "U", "U", f"g{i}", v, landed) for i, (s, stamp, v, w) in enumerate(seen) if w == wave])
+        for wave in range(4)
+    ]
+    day = lambda d, h=0, s=0: dt.datetime(2025, 1, d, h, 0, s)
+    want = [
+        ("a", day(1), day(2), 2, 9, "g1", 9),
+        ("a", day(3, 0, 1), day(3, 0, 1), 1, 2, "g2", 2),
+        ("b", day(1), day(1, 20), 2, 7, "g5", 1),
+        ("c", day(4), day(4), 1, 3, "g6", 3),
+        ("e", day(3, 19), day(3, 19), 1, 6, "g8", 6),
+    ]
+    for restarted in (True, False):
+        source = RawSource("raw_streams", f"{root}/{restarted}/raw", RAW_STREAMS, day_partitioned=True)
+        output, checkpoint = f"{root}/{restarted}/ended", f"{root}/{restarted}/checkpoint"
+        for wave in waves:
+            land(spark, wave, source.path)
+            if restarted:
+                report_ended_broadcasts(spark, source, output, checkpoint)
+        report_ended_broadcasts(spark, source, output, checkpoint)
+        assert sorted(map(tuple, read_ended_broadcasts(spark, output).collect())) == want
