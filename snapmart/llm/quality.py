@@ -5,8 +5,10 @@ repeated passages) and every rule compares one measure with its bounds. The
 plan is a scan and projections, without a shuffle or a user function, so the
 work follows the number of characters.
 
-A null or empty text has no words and fails. Repeated rows are judged alike;
-extra columns are kept by ``good_documents`` whatever their names.
+A null or empty text has no words and fails. The share of stop words only
+counts for texts in a language whose stop words are known, or where no ``lang``
+is given. Repeated rows are judged alike; extra columns are kept by
+``good_documents`` whatever their names.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from snapmart.llm.common import BLANKS, words_of
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8  # a power of two
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "are", "be", "this",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "des", "ein", "nicht",
@@ -74,8 +77,11 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     has_word = lambda line: F.btrim(line, F.lit(BLANKS)) != ""
     width = F.lit(REPEAT_WINDOW)
 
-    split = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).select(
+    known = F.coalesce(F.col("lang").isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
+
+    split = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), known.alias("known")).select(
         "row",
+        "known",
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]++", "")).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), has_word).alias("lines"),
         words_of(text).alias("words"),
@@ -90,7 +96,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.length(F.array_join("lines", "")).cast("long").alias("line_chars"),
         (F.length(F.array_join("lines", "")) - F.length(F.array_join(F.array_distinct("lines"), ""))).cast("long").alias("dup_line_chars"),
         F.size("words").cast("long").alias("n_words"),
-        F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(F.col("known"), F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS)))).cast("long").alias("n_stop_words"),
         F.when(F.size("words") > width, F.transform("words", lambda w: F.xxhash64(w))).alias("windows"),
     )
     # The hash of 2, 4 and 8 words from those of half as many.
@@ -120,21 +126,21 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def judged(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, prose: Sequence[Rule] = PROSE_RULES) -> DataFrame:
     """``row``, its measures, ``base_failed``, ``kept`` and the names of ``broken_rules``."""
+    # Spark would move a filter on the verdict below the measures and work them
+    # out again for each mention. It moves none past a column with a row's number.
+    numbered = F.monotonically_increasing_id() >= 0
     names = F.array_compact(F.array(*(F.when(r.fails(), F.lit(r.name)) for r in (*base, *prose))))
     return (
         measures(docs)
         .withColumn("broken_rules", names)
         .withColumn("base_failed", F.arrays_overlap("broken_rules", F.array(*(F.lit(r.name) for r in base))))
-        .withColumn("kept", F.size("broken_rules") == 0)
+        .withColumn("kept", (F.size("broken_rules") == 0) & numbered)
     )
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that break no rule, with all their columns."""
-    # Spark would move a plain filter below the measures and work them out
-    # again for each mention. It doesn't move one that reads a row's number.
-    numbered = judged(docs).withColumn("number", F.monotonically_increasing_id())
-    return numbered.filter("kept and number >= 0").select("row.*")
+    return judged(docs).filter("kept").select("row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -44,6 +45,21 @@ def test_short_repeated_lines_are_no_reason_to_drop(make_docs):
     assert [r.doc_id for r in quality.good_documents(docs).collect()] == [0]
 
 
+def test_reports_are_filtered_without_measuring_again(make_docs):
+    report = quality.quality_report(make_docs([PROSE, "%%% ### " * 30, *(f"{PROSE} {i}" for i in range(20))]))
+    began = time.monotonic()
+    assert [r.doc_id for r in report.filter("not kept").collect()] == [1]
+    assert report.filter("n_words > 20 and not base_failed").count() == 21
+    assert time.monotonic() - began < 60
+
+
+def test_stop_words_of_known_languages(spark):
+    # Made-up words; only the first text has a stop word, written in capitals.
+    words = " ".join(f"woord{i}" for i in range(30))
+    texts = [(1, "THE " + words, "en"), (2, words, "en"), (3, words, "nl"), (4, words, None)]
+    assert [r.doc_id for r in quality.good_documents(spark.createDataFrame(texts, "doc_id long, text string, lang string")).orderBy("doc_id").collect()] == [1, 3]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
