@@ -10,7 +10,8 @@ A sentence ends after a full stop, question or exclamation mark that a blank
 follows, or at a line break. Longer ones than 25 words are cut into pieces that
 count as sentences, so that text without marks has them too. The words around a
 place decide whether it is cut, so a passage falls into the same pieces in
-every text. Runs are compared word by word, whatever the blanks between.
+every text. Runs are compared sentence by sentence, whatever the blanks between
+words.
 
 Null and empty texts stay as they are. Rows that repeat both id and text are
 one document and keep the same sentences. Extra columns are kept.
@@ -19,6 +20,7 @@ one document and keep the same sentences. Extra columns are kept.
 from __future__ import annotations
 
 import re
+from array import array
 from zlib import crc32
 
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snapmart.llm.common import bytes_of, map_rows, row_key
+from snapmart.llm.common import bytes_of, map_rows, row_key, settled
 from snapmart.llm.line_runs import later_copies, with_marks
 
 LEAST_SENTENCES = 2
@@ -65,9 +67,9 @@ def sentences(data: bytes) -> list[tuple[int, int, list[bytes]]]:
     return out
 
 
-def shortest_runs(sizes: list[int], least_sentences: int, least_words: int) -> set[tuple[int, int]]:
-    """The shortest runs (first, end) with enough sentences and words that begin or end at each sentence."""
-    runs = set()
+def shortest_runs(sizes: list[int], least_sentences: int, least_words: int) -> tuple[set, set]:
+    """The shortest runs (first, end) with enough sentences and words: those that begin and those that end at each sentence."""
+    begin, finish = set(), set()
     end = total = 0
     for first, size in enumerate(sizes):
         while end < len(sizes) and (total < least_words or end - first < least_sentences):
@@ -75,7 +77,7 @@ def shortest_runs(sizes: list[int], least_sentences: int, least_words: int) -> s
             end += 1
         if total < least_words or end - first < least_sentences:
             break
-        runs.add((first, end))
+        begin.add((first, end))
         total -= size
     first = total = 0
     for end, size in enumerate(sizes, 1):
@@ -84,27 +86,75 @@ def shortest_runs(sizes: list[int], least_sentences: int, least_words: int) -> s
             total -= sizes[first]
             first += 1
         if total >= least_words and end - first >= least_sentences:
-            runs.add((first, end))
-    return runs
+            finish.add((first, end))
+    return begin, finish
 
 
-def sentence_runs(docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``name`` (a hash), ``key``, ``doc_id``, ``start`` and ``lines`` (sentences) of every shortest run."""
+def signed(digest: int) -> int:
+    return digest - (digest >> 63 << 64)
+
+
+def hashed_sentences(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``ids`` of the sentences: a hash whose last five bits are the number of words."""
 
     def start():
         def each(key: int, doc_id: int, data: bytes):
-            found = sentences(data)
-            words = [b" ".join(s[2]) for s in found]
-            for first, end in shortest_runs([len(s[2]) for s in found], least_sentences, least_words):
-                name = xxh64_intdigest(b" ".join(words[first:end]))
-                yield name - (name >> 63 << 64), key, doc_id, first, end - first
+            words = [s[2] for s in sentences(data)]
+            if len(words) >= LEAST_SENTENCES:
+                yield key, doc_id, [signed(xxh64_intdigest(b" ".join(w)) & ~31 | len(w)) for w in words]
 
         return each
 
-    columns = {"name": "long", "key": "long", "doc_id": "long", "start": "int", "lines": "int"}
+    columns = {"key": "long", "doc_id": "long", "ids": "array<long>"}
     return map_rows(docs.select(row_key(), "doc_id", bytes_of()), columns, start)
 
 
+def sentence_runs(hashed: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
+    """``number``, ``key``, ``doc_id`` and, in lists, ``name`` (a hash), ``start`` and ``lines`` (sentences) of a document's shortest runs.
+
+    Without a column ``repeated``, of those that hold no shorter one. With it
+    (starts of such runs), of all that hold one of these.
+    """
+    known = "repeated" in hashed.columns
+
+    def start():
+        def each(number: int, key: int, doc_id: int, ids: list[int], repeated: list[int] | None = None):
+            begin, finish = shortest_runs([i & 31 for i in ids], least_sentences, least_words)
+            runs = begin & finish
+            if known:
+                starts = set(repeated)
+                ends = {end for first, end in runs if first in starts}
+                runs = {run for run in begin | finish if run[0] in starts or run[1] in ends}
+            if runs:
+                data = array("q", ids).tobytes()
+                found = [(signed(xxh64_intdigest(data[8 * first : 8 * end])), first, end - first) for first, end in sorted(runs)]
+                yield number, key, doc_id, *map(list, zip(*found))
+
+        return each
+
+    columns = {"number": "long", "key": "long", "doc_id": "long", "name": "array<long>", "start": "array<int>", "lines": "array<int>"}
+    return map_rows(hashed.select("number", "key", "doc_id", "ids", *(["repeated"] if known else [])), columns, start)
+
+
+def repeated_runs(docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``name``, ``key``, ``doc_id``, ``start`` and ``lines`` of the shortest runs that may occur twice or more.
+
+    A run can only repeat if the shorter ones in it do. So the runs that hold
+    no shorter one are counted first, by their hashes alone. The others are
+    only hashed around those that repeat.
+    """
+    # Numbers of documents are shorter than their keys; written with the rows, they stay the same.
+    hashed = settled(hashed_sentences(docs).withColumn("number", F.monotonically_increasing_id()))
+    inner = sentence_runs(hashed, least_sentences, least_words)
+    counts = inner.select(F.explode("name").alias("name")).groupBy("name").agg(F.count("*").alias("n"))
+    # Written first, so that Spark can split the join's tasks at a run that many documents share.
+    names = settled(counts.filter("n > 1").select("name"))
+    places = inner.select("number", F.inline(F.arrays_zip("name", "start"))).join(names, "name")
+    starts = places.groupBy("number").agg(F.collect_set("start").alias("repeated"))
+    around = settled(sentence_runs(hashed.join(starts, "number"), least_sentences, least_words))
+    return around.select("key", "doc_id", F.inline(F.arrays_zip("name", "start", "lines")))
+
+
 def cut(data: bytes, repeated: list[int]) -> str:
     """The text without the sentences at the given positions."""
     gone, out, at = set(repeated), [], 0
@@ -122,7 +172,7 @@ def without_repeated_sentences(docs: DataFrame) -> DataFrame:
     def cleaned(data: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.array((cut(d.as_py(), r.as_py() or []) for d, r in zip(data, repeated)), pa.string())
 
-    marked = with_marks(docs, later_copies(sentence_runs(docs), ["name", "lines"]))
+    marked = with_marks(docs, later_copies(repeated_runs(docs), ["name", "lines"]))
     some, none = marked.filter("repeated is not null"), marked.filter("repeated is null")
     changed = some.select("row", F.arrow_udf(cleaned, "string")(bytes_of(), "repeated").alias("text"), F.size("repeated").alias("n_removed"))
     return changed.union(none.select("row", "text", F.lit(0)))
