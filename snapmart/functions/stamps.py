@@ -65,6 +65,13 @@ def stamp_to_instant(stamp: Column | str) -> Column:
     return _fail_unless(ok, parsed, F.concat(F.lit("malformed snapshot stamp: "), s))
 
 
+def is_stamp(text: Column | str) -> Column:
+    """Whether a text is a stamp that denotes a real moment; false for null."""
+    t = _col(text)
+    plain = F.regexp_replace(t, r"\A([0-9]{4})([0-9]{2})([0-9]{2})_T([0-9]{2})([0-9]{2})([0-9]{2})Z\z", "$1-$2-$3T$4:$5:$6")
+    return F.coalesce((plain != t) & plain.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
+
+
 def format_stamp(wallclock: Column | str) -> Column:
     """A UTC wall clock (``timestamp_ntz``) written back as stamp text."""
     return F.date_format(_col(wallclock), STAMP_PATTERN)
@@ -108,6 +115,21 @@ _ISO_BASIC = rf"\A([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})T([0-9]{{2}})([0-9]{{2}})(
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _started_wallclock(t: Column) -> Column:
+    """The wall clock written in an ISO-8601 text, null for any other text."""
+    plain = F.regexp_replace(F.regexp_replace(t, _ISO_EXTENDED, "$1-$2-$3T$4:$5:$6"), _ISO_BASIC, "$1-$2-$3T$4:$5:$6")
+    # A time without seconds leaves an open colon.
+    plain = F.regexp_replace(F.regexp_replace(plain, r":\z", ":00"), ",", ".")
+    iso = t.rlike(_ISO_EXTENDED) | t.rlike(_ISO_BASIC) | t.rlike(_ISO_DATE)
+    return F.when(iso, plain.try_cast("timestamp_ntz"))
+
+
+def is_started_at(text: Column | str) -> Column:
+    """Whether ``parse_started_at`` accepts a text: null, empty or ISO-8601."""
+    t = _col(text)
+    return t.isNull() | (t == F.lit("")) | _started_wallclock(t).isNotNull()
+
+
 def parse_started_at(text: Column | str) -> Column:
     """ISO-8601 broadcast start text as the wall clock written in it.
 
@@ -115,13 +137,7 @@ def parse_started_at(text: Column | str) -> Column:
     text and null give null, and any other unparsable text fails the query.
     """
     t = _col(text)
-    plain = F.regexp_replace(F.regexp_replace(t, _ISO_EXTENDED, "$1-$2-$3T$4:$5:$6"), _ISO_BASIC, "$1-$2-$3T$4:$5:$6")
-    # A time without seconds leaves an open colon.
-    plain = F.regexp_replace(F.regexp_replace(plain, r":\z", ":00"), ",", ".")
-    iso = t.rlike(_ISO_EXTENDED) | t.rlike(_ISO_BASIC) | t.rlike(_ISO_DATE)
-    wall = F.when(iso, plain.try_cast("timestamp_ntz"))
-    ok = t.isNull() | (t == F.lit("")) | wall.isNotNull()
-    return _fail_unless(ok, wall, F.concat(F.lit("unparsable started_at: "), t))
+    return _fail_unless(is_started_at(t), _started_wallclock(t), F.concat(F.lit("unparsable started_at: "), t))
 
 
 def file_date_of(source_file: Column | str) -> Column:
