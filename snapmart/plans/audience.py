@@ -1,10 +1,11 @@
-"""Audience reports that compare categories: which are related, and how evenly viewers spread."""
+"""Audience reports that compare categories: which are related, how evenly viewers spread, and which draw more of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapmart.operators.effects import group_effects
 from snapmart.operators.measures import by_fraction, concentration, set_overlaps
 from snapmart.plans.staging import observations
 from snapmart.sources.raw import read_named
@@ -38,6 +39,19 @@ def audience_concentration(raw_streams: DataFrame) -> DataFrame:
     )
 
 
+def audience_lift(raw_streams: DataFrame) -> DataFrame:
+    """Per category: the factor by which it raises a streamer's audience, whoever streams it.
+
+    Streamers who were seen in several categories tell the categories apart.
+    The factor compares a category with all that such streamers link it to.
+    """
+    seen = observations(raw_streams.select("id", "snapshot_datetime", "_seq", "game_id", "user_id", "viewer_count"))
+    level = F.log1p(F.greatest("viewer_count", F.lit(0)))
+    return group_effects(seen.withColumn("level", level), "user_id", "game_id", "level").select(
+        "game_id", "comparable_group", "observations", F.col("units").alias("streamers"), F.exp("effect").alias("lift")
+    )
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 
@@ -49,3 +63,8 @@ def related_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_audience_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unevenly each category's audience is spread over its streamers."""
     return audience_concentration(read_named(spark, tables_dir, "raw_streams"))
+
+
+def category_audience_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each category raises or lowers an audience, apart from who streams it."""
+    return audience_lift(read_named(spark, tables_dir, "raw_streams"))
