@@ -8,8 +8,10 @@ part of it. This difference can't be negative, so where a step makes it so,
 the step goes back (the non-negative estimator).
 
 The features are words that confirmed examples hold clearly more often than
-other text does. The model is a logistic one, trained in numpy on bounded
-samples, and every document is then scored in full in one pass.
+the whole corpus does. All documents are dealt into blocks, and numpy trains a
+logistic classifier on each block beside the confirmed examples. The model is
+their average, so every document counts and no task holds more than a block.
+Every document is then scored in full in one pass.
 
 A null or empty text scores as one without any such word. Labels that are
 null or belong to no document are ignored. Without a confirmed example every
@@ -32,12 +34,18 @@ FOLDS = 4
 HELD_OUT_FOLD = 2
 THRESHOLD = 0.3
 
-# The most documents that training reads of each kind, and the most words it uses.
+# The most confirmed examples that training reads.
 CONFIRMED_SAMPLE = 10_000
-UNLABELLED_SAMPLE = 20_000
-MAX_FEATURES = 1_000
-
+# Documents that one classifier is trained on.
+BLOCK_ROWS = 20_000
+
+# A word tells something if at least three confirmed examples and one in a thousand hold it, and if
+# their share is this many standard deviations above that of all documents. So there are at most a
+# thousand times as many telling words as an example has on average.
+LEAST_EXAMPLES = 3
+LEAST_SHARE = 0.001
 LEAST_Z = 4.0
+
 EPOCHS = 60
 BATCHES = 20
 STEP = 0.1
@@ -58,82 +66,125 @@ class Model:
         return 1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in sorted(found))))
 
 
-def sample_words(docs: DataFrame, labels: DataFrame, confirmed: int, unlabelled: int) -> DataFrame:
-    """The distinct words of sampled training documents and whether each is a confirmed example."""
-    training = fold(F.col("doc_id")) != HELD_OUT_FOLD
-    some = lambda ids, n: ids.filter(training).distinct().orderBy(F.xxhash64("doc_id")).limit(n)
-    sampled = (
-        some(labels.filter("toxic = 1").select("doc_id"), confirmed)
-        .withColumn("toxic", F.lit(1))
-        .union(some(docs.select("doc_id"), unlabelled).withColumn("toxic", F.lit(0)))
-    )
+def training_fold(rows: DataFrame) -> DataFrame:
+    return rows.filter(fold(F.col("doc_id")) != HELD_OUT_FOLD)
+
 
-    # The samples have a fixed size, so their ids go to the texts and not the other way.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("toxic", bytes_of())
+def example_words(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The distinct words (hexadecimal) of up to ``most`` confirmed examples, one row for each doc_id."""
+    ids = training_fold(labels.filter("toxic = 1").select("doc_id")).distinct().orderBy(F.xxhash64("doc_id")).limit(most)
+    # There are at most so many ids, so they go to the texts and not the other way.
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", bytes_of())
     # Words cross as hexadecimal text so that any bytes are kept.
-    as_text = lambda: lambda toxic, data: ((toxic, " ".join(w.hex() for w in set(split_words(data)))),)
-    return settled(map_rows(texts, {"toxic": "int", "words": "string"}, as_text))
+    as_text = lambda: lambda doc_id, data: ((doc_id, " ".join(sorted(w.hex() for w in set(split_words(data))))),)
+    found = map_rows(texts, {"doc_id": "long", "words": "string"}, as_text)
+    return settled(found.groupBy("doc_id").agg(F.min("words").alias("words")))
 
 
-def telling_words(sample: DataFrame, most: int) -> list[str]:
-    """Words (hexadecimal) that confirmed examples hold more often than other text, clearest first."""
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    n, m = sizes.get(1, 0), sizes.get(0, 0)
-    if not n or not m:
-        return []
-    counts = sample.select("toxic", F.explode(F.split("words", " ")).alias("word")).filter("word <> ''")
-    shares = counts.groupBy("word").agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("u")).filter("p > 2")
-    pooled = (F.col("p") + F.col("u") + 1) / (n + m + 2)
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
-    best = shares.withColumn("z", (F.col("p") / n - F.col("u") / m) / spread).filter(F.col("z") > LEAST_Z)
-    return [r.word for r in best.orderBy(F.desc("z"), "word").limit(most).collect()]
+def held_words(docs: DataFrame, words: list[str]) -> DataFrame:
+    """``number`` of every training document and, in ``held``, the places of those ``words`` that it holds."""
+    place = {bytes.fromhex(w): i for i, w in enumerate(words)}
+    start = lambda: lambda data: (([place[w] for w in place.keys() & set(split_words(data))],),)
+    found = map_rows(training_fold(docs.select("doc_id", "text")).select(bytes_of()), {"held": "array<int>"}, start)
+    return settled(found.withColumn("number", F.monotonically_increasing_id()))
 
 
-def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, seed: int = 0) -> Model:
+def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, block_rows: int = BLOCK_ROWS, seed: int = 0) -> Model:
     """Learn from the training folds. ``prior`` is by default the toxic share of their labels."""
-    known = labels.filter(fold(F.col("doc_id")) != HELD_OUT_FOLD)
     if prior is None:
-        prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+        prior = training_fold(labels).agg(F.avg("toxic")).first()[0] or 0.0
     prior = min(max(prior, 1e-3), 0.5)
-    sample = sample_words(docs, labels, CONFIRMED_SAMPLE, UNLABELLED_SAMPLE)
-    words = telling_words(sample, MAX_FEATURES)
-    if not words:
-        return Model({}, float(np.log(prior / (1 - prior))))
-    place = {w: i for i, w in enumerate(words)}
-
-    def start():
-        return lambda toxic, text: ((toxic, [place[w] for w in text.split(" ") if w in place]),)
-
-    rows = map_rows(sample, {"toxic": "int", "features": "array<int>"}, start).collect()
-    x = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, row.features] = 1
-    toxic = np.array([r.toxic for r in rows], bool)
-    weights, bias = fit(x[toxic], x[~toxic], prior, np.random.default_rng(seed))
-    return Model({bytes.fromhex(w): float(v) for w, v in zip(words, weights)}, bias)
-
-
-def fit(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, rng: np.random.Generator) -> tuple[np.ndarray, float]:
-    """Minimise prior * R(confirmed as toxic) + max(0, R(unlabelled as clean) - prior * R(confirmed as clean))."""
-    theta = np.zeros(confirmed.shape[1] + 1)
+    nothing = Model({}, float(np.log(prior / (1 - prior))))
+
+    examples = example_words(docs, labels, CONFIRMED_SAMPLE)
+    n = examples.count()
+    in_examples = examples.select(F.explode(F.split("words", " ")).alias("word")).filter("word <> ''").groupBy("word").count()
+    common = dict(in_examples.filter(F.col("count") >= max(LEAST_EXAMPLES, LEAST_SHARE * n)).collect())
+    if not common:
+        return nothing
+    words = sorted(common)
+    held = held_words(docs, words)
+    m = held.count()
+    in_all = dict(held.select(F.explode("held").alias("place")).groupBy("place").count().collect())
+    p, u = np.array([common[w] for w in words]), np.array([in_all.get(i, 0) for i in range(len(words))])
+    pooled = (p + u + 1) / (n + m + 2)
+    z = (p / n - u / m) / np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
+    telling = [i for i in range(len(words)) if z[i] > LEAST_Z]
+    if not telling:
+        return nothing
+
+    column = {place: i for i, place in enumerate(telling)}
+    of_word = {words[place]: i for place, i in column.items()}
+    confirmed = Rows.of([[of_word[w] for w in r.words.split(" ") if w in of_word] for r in examples.orderBy("doc_id").collect()])
+
+    def trained(block: pa.Table) -> pa.Table:
+        # Rows arrive in any order; their numbers bring them back into one.
+        rows = [[column[i] for i in sorted(held) if i in column] for held in block.sort_by("number")["held"].to_pylist()]
+        theta = fit(confirmed, Rows.of(rows), len(telling), prior, np.random.default_rng(seed))
+        return pa.table({"place": pa.array(range(len(theta)), pa.int32()), "weight": theta})
+
+    blocks = held.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(-(-m // block_rows))))
+    weights = blocks.groupBy("block").applyInArrow(trained, "place int, weight double").groupBy("place").agg(F.avg("weight"))
+    theta = [weight for _, weight in sorted(map(tuple, weights.collect()))]
+    return Model({bytes.fromhex(words[place]): theta[i] for place, i in column.items()}, theta[-1])
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Documents as the places of their words: for each word held, its row and its column."""
+
+    n: int
+    row: np.ndarray
+    column: np.ndarray
+
+    @staticmethod
+    def of(rows: list[list[int]]) -> Rows:
+        lengths = [len(r) for r in rows]
+        return Rows(len(rows), np.repeat(np.arange(len(rows)), lengths), np.array([i for r in rows for i in r], int))
+
+    def dealt(self, parts: int, rng: np.random.Generator) -> list[Rows]:
+        """All rows in random order, in parts of equal size."""
+        place = rng.permutation(self.n)[self.row]
+        order = np.argsort(place, kind="stable")
+        place, column = place[order], self.column[order]
+        ends = np.linspace(0, self.n, parts + 1).astype(int)
+        cuts = np.searchsorted(place, ends)
+        return [Rows(b - a, place[i:j] - a, column[i:j]) for a, b, i, j in zip(ends, ends[1:], cuts, cuts[1:])]
+
+    def scores(self, theta: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-theta[-1] - np.bincount(self.row, theta[self.column], self.n)))
+
+    def mean(self, values: np.ndarray, size: int) -> np.ndarray:
+        """The mean of a value of each row, over all rows, for each word and for the constant."""
+        return np.append(np.bincount(self.column, values[self.row], size), values.sum()) / self.n
+
+
+def risks(theta: np.ndarray, confirmed: Rows, unlabelled: Rows, prior: float) -> tuple[float, np.ndarray, float, np.ndarray]:
+    """The risk on toxic text and on clean text, each with its gradient.
+
+    Clean text is all text less its toxic part, which the confirmed examples stand for.
+    """
+    p, u, size = confirmed.scores(theta), unlabelled.scores(theta), len(theta) - 1
+    log = lambda x: np.log(np.maximum(x, 1e-12))
+    toxic = -prior * log(p).mean()
+    clean = prior * log(1 - p).mean() - log(1 - u).mean()
+    return toxic, prior * confirmed.mean(p - 1, size), clean, unlabelled.mean(u, size) - prior * confirmed.mean(p, size)
+
+
+def fit(confirmed: Rows, unlabelled: Rows, size: int, prior: float, rng: np.random.Generator) -> np.ndarray:
+    """The weight of each of ``size`` words and the constant that minimise the risk, where the clean part counts as 0 at least."""
+    theta = np.zeros(size + 1)
     theta[-1] = np.log(prior / (1 - prior))
     mean, square, t = np.zeros_like(theta), np.zeros_like(theta), 0
-    with_bias = lambda x: np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    p, u = with_bias(confirmed), with_bias(unlabelled)
+    batches = min(BATCHES, confirmed.n, unlabelled.n)
     for _ in range(EPOCHS):
-        for some_p, some_u in zip(np.array_split(rng.permutation(len(p)), BATCHES), np.array_split(rng.permutation(len(u)), BATCHES)):
-            if not len(some_p) or not len(some_u):
-                continue
-            a, b = p[some_p], u[some_u]
-            sa, sb = 1 / (1 + np.exp(-a @ theta)), 1 / (1 + np.exp(-b @ theta))
-            clean = -np.log1p(-np.minimum(sb, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(sa, 1 - 1e-9)).mean()
-            of_clean = sb @ b / len(b) - prior * (sa @ a) / len(a)
-            gradient = -of_clean if clean < 0 else of_clean - prior * ((1 - sa) @ a) / len(a)
-            gradient = gradient + DECAY * np.append(theta[:-1], 0)
+        for examples, others in zip(confirmed.dealt(batches, rng), unlabelled.dealt(batches, rng)):
+            _, of_toxic, clean, of_clean = risks(theta, examples, others, prior)
+            gradient = (-of_clean if clean < 0 else of_toxic + of_clean) + DECAY * np.append(theta[:-1], 0)
             t += 1
             mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
             theta -= STEP * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
-    return theta[:-1], float(theta[-1])
+    return theta
 
 
 def toxicity(model: Model, text_column: str = "text") -> Column:

@@ -80,3 +80,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([r.predicted == truth[r.doc_id] for r in held]) > 0.97
     assert all(0 <= r.score <= 1 for r in rows)
     assert toxicity.train(docs, labels.limit(0)).weights == {}
+    # Many small blocks, repeated ids and another column order change little.
+    repeated = docs.union(docs.filter("doc_id = 3")).select("text", "doc_id")
+    model = toxicity.train(repeated, labels, prior=0.2, block_rows=250)
+    assert np.mean([(model.score(t.encode()) >= toxicity.THRESHOLD) == truth[i] for i, t in enumerate(texts)]) > 0.97
+
+
+def test_toxicity_gradients():
+    rng = np.random.default_rng(1)
+    some = lambda n: toxicity.Rows.of([rng.choice(6, rng.integers(0, 5), replace=False).tolist() for _ in range(n)])
+    confirmed, unlabelled, theta = some(30), some(70), rng.normal(size=7)
+    toxic, of_toxic, clean, of_clean = toxicity.risks(theta, confirmed, unlabelled, 0.3)
+    for i in range(7):
+        moved = toxicity.risks(theta + 1e-6 * np.eye(7)[i], confirmed, unlabelled, 0.3)
+        assert abs((moved[0] - toxic) / 1e-6 - of_toxic[i]) < 1e-4 and abs((moved[2] - clean) / 1e-6 - of_clean[i]) < 1e-4
+    # Dealing keeps every row with its words.
+    parts = unlabelled.dealt(4, rng)
+    words = lambda r: [tuple(sorted(r.column[r.row == i])) for i in range(r.n)]
+    assert sorted(sum(map(words, parts), [])) == sorted(words(unlabelled))
