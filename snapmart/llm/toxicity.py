@@ -38,6 +38,8 @@ THRESHOLD = 0.3
 CONFIRMED_SAMPLE = 10_000
 # Documents that one classifier is trained on.
 BLOCK_ROWS = 20_000
+# Tasks that the blocks are spread over at most.
+MOST_TASKS = 10_000
 
 # A word tells something if at least three confirmed examples and one in a thousand hold it, and if
 # their share is this many standard deviations above that of all documents. So there are at most a
@@ -115,15 +117,20 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, block_
 
     column = {place: i for i, place in enumerate(telling)}
     of_word = {words[place]: i for place, i in column.items()}
-    confirmed = Rows.of([[of_word[w] for w in r.words.split(" ") if w in of_word] for r in examples.orderBy("doc_id").collect()])
+    start = lambda: lambda doc_id, text: ((doc_id, [of_word[w] for w in text.split(" ") if w in of_word]),)
+    held_by_examples = map_rows(examples.select("doc_id", "words"), {"doc_id": "long", "held": "array<int>"}, start)
+    confirmed = Rows.of([r.held for r in held_by_examples.orderBy("doc_id").collect()])
 
     def trained(block: pa.Table) -> pa.Table:
         # Rows arrive in any order; their numbers bring them back into one.
-        rows = [[column[i] for i in sorted(held) if i in column] for held in block.sort_by("number")["held"].to_pylist()]
+        rows = [[column[i] for i in sorted(held)] for held in block.sort_by("number")["held"].to_pylist()]
         theta = fit(confirmed, Rows.of(rows), len(telling), prior, np.random.default_rng(seed))
         return pa.table({"place": pa.array(range(len(theta)), pa.int32()), "weight": theta})
 
-    blocks = held.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(-(-m // block_rows))))
+    n_blocks = -(-m // block_rows)
+    telling_held = F.array_intersect("held", F.lit(telling)).alias("held")
+    # Blocks are small but take long, so Spark must not join them into few tasks by their size.
+    blocks = held.select("number", telling_held).withColumn("block", F.pmod(F.xxhash64("number"), F.lit(n_blocks))).repartition(min(n_blocks, MOST_TASKS), "block")
     weights = blocks.groupBy("block").applyInArrow(trained, "place int, weight double").groupBy("place").agg(F.avg("weight"))
     theta = [weight for _, weight in sorted(map(tuple, weights.collect()))]
     return Model({bytes.fromhex(words[place]): theta[i] for place, i in column.items()}, theta[-1])
