@@ -64,6 +64,22 @@ def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = (), per: Se
     return keep_first(raw_streams, [*per, *OBSERVATION_KEY])
 
 
+def by_day(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt to tasks by ranges of days and, within a day, of ``key``.
+
+    One shuffle then serves both an operator on groups within a day and ``key``
+    and the writing of day folders, as a task holds few days. Large days are
+    split, and tasks have the same size.
+    """
+    rows = rows if "snapshot_date" in rows.columns else with_snapshot_date(rows)
+    return rows.repartitionByRange("snapshot_date", key)
+
+
+def daily_observations(raw_streams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """``observations`` of rows dealt by day and broadcast, ready to be written by day."""
+    return keep_first(raw_streams, [*per, "snapshot_date", *OBSERVATION_KEY])
+
+
 def staged_games(raw_games: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per day (and ``per`` column) and category, the latest row, projected to the staged columns."""
     rows = raw_games if "snapshot_date" in raw_games.columns else with_snapshot_date(raw_games)
@@ -200,16 +216,14 @@ def stage_days(
         write_daily_partition(staged_games(games), zones.staged_path("games"), several_days=several)
 
     def write_streams() -> None:
-        deduped = observations(streams.select(*(c for c in STREAM_COLUMNS if c in streams.columns)))
+        deduped = daily_observations(by_day(streams.select(*(c for c in STREAM_COLUMNS if c in streams.columns)), "id"))
         both = "streamers" in tables and "streams_fct" in tables
         if both:
             # One deduplicated input feeds two outputs; keep it for the second write.
             deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "streams_fct" in tables:
-                write_daily_partition(
-                    staged_streams_fct(deduped), zones.staged_path("streams_fct"), newest_first=True, several_days=several
-                )
+                write_daily_partition(staged_streams_fct(deduped), zones.staged_path("streams_fct"), newest_first=True, several_days=False)
             if "streamers" in tables:
                 write_daily_partition(staged_streamers(deduped), zones.staged_path("streamers"), several_days=several)
         finally:

@@ -29,6 +29,7 @@ def write_partitions(
     order_within: Sequence[Column] = (),
     *,
     rebalance: bool = True,
+    compression: str | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only its partitions.
 
@@ -42,7 +43,8 @@ def write_partitions(
     rows = df.hint("rebalance", *partition_by) if rebalance else df
     if order_within:
         rows = rows.sortWithinPartitions(*partition_by, *order_within)
-    rows.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(path)
+    options = DYNAMIC | ({"compression": compression} if compression else {})
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def write_daily_partition(
@@ -65,10 +67,11 @@ def write_daily_partition(
     write_partitions(df, path, [day_col], order, rebalance=several_days)
 
 
-def land_snapshot(df: DataFrame, path: str) -> None:
+def land_snapshot(df: DataFrame, path: str, *, rebalance: bool = True) -> None:
     """Land stamped poll rows under ``snapshot_date``/``snapshot_datetime`` folders.
 
     Each poll is addressed by its stamp; relanding a poll replaces only that
-    poll's folder, so landing the same poll twice leaves one copy.
+    poll's folder, so landing the same poll twice leaves one copy. Rows that
+    already come poll by poll need no ``rebalance``.
     """
-    write_partitions(df, path, ["snapshot_date", "snapshot_datetime"])
+    write_partitions(df, path, ["snapshot_date", "snapshot_datetime"], rebalance=rebalance, compression="zstd")

@@ -27,7 +27,7 @@ is not exercised by this repository's tests.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,8 +180,12 @@ class Warehouse:
         filled = {r[0] for r in rows.select(by).distinct().collect()}
         if filled:
             self.replace_partitions(table, rows.hint("rebalance", by))
+        self.clear_days(table, set(days) - filled, by)
+
+    def clear_days(self, table: str, days: Iterable[int], by: str = "snapshot_date") -> None:
+        """Remove all rows of ``days`` from a partitioned table."""
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(table).schema if f.name != by)
-        for day in sorted(set(days) - filled):
+        for day in sorted(days):
             if self.row_level:
                 self.spark.sql(f"DELETE FROM {self.name(table)} WHERE `{by}` = {int(day)}")
             else:
