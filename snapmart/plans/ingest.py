@@ -64,10 +64,14 @@ def ingest_snapshot(
 
 
 def ingest_polls(games: DataFrame, streams: DataFrame, raw_root: str, collected_at: str = "collected_at") -> None:
-    """Land many polls at once; each row's poll instant is in ``collected_at``."""
+    """Land many polls at once; each row's poll instant is in ``collected_at``.
+
+    The rows come in the order of their arrival, so each task holds few polls
+    and writes them without a shuffle.
+    """
     for frame, kind in ((streams, "streams"), (games, "games")):
         stamped = stamp_frame(frame, instant_to_stamp(collected_at), kind).drop(collected_at)
-        land_snapshot(stamped, raw_folder(raw_root, kind))
+        land_snapshot(stamped, raw_folder(raw_root, kind), rebalance=False)
 
 
 def landed_schema(kind: str) -> T.StructType:

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from snapmart.plans.erasure import erase_from_folder
+from snapmart.plans.ingest import ingest_polls
 from snapmart.plans.staging import by_day, daily_observations
 from snapmart.schemas import RAW_STREAMS
 from snapmart.session import new_run_folder
@@ -46,3 +47,13 @@ def test_erasing_rewrites_folders_without_a_copy(spark):
     assert spark.read.schema(rows.schema).parquet(root).where("user_id <> 'u1'").count() == expected
     assert spark.read.schema(rows.schema).parquet(root).where("user_id = 'u1'").isEmpty()
     assert {d for d in os.listdir(checkpoints) if d.startswith("rdd-")} == kept_before
+
+
+def test_a_sorted_backlog_is_landed_as_it_comes(spark):
+    root = new_run_folder(spark, "test_backlog")
+    poll = spark.range(0, 100, 1, 2).select(F.col("id").cast("string"), F.timestamp_seconds(F.lit(1769904000)).alias("collected_at"))
+    poll = poll.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_STREAMS if f.name in ("user_id", "title")))
+    ingest_polls(poll, poll, root)
+    landed = spark.read.parquet(f"{root}/streams")
+    # Each of the two tasks wrote its own rows.
+    assert landed.count() == 100 and len(landed.inputFiles()) == 2
