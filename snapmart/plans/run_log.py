@@ -16,6 +16,7 @@ stored dimension doesn't have it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,17 @@ from pyspark.sql import types as T
 from snapmart.operators.merge import fold_updates
 from snapmart.plans.loading import DIMENSIONS, retype_fact
 from snapmart.plans.runs import resolved_runs, run_days
-from snapmart.plans.staging import STAGED_TABLES, Zones, observations, scan_raw, staged_games, staged_streamers, staged_streams_fct
+from snapmart.plans.staging import (
+    STAGED_TABLES,
+    STREAM_COLUMNS,
+    Zones,
+    by_day,
+    daily_observations,
+    scan_raw,
+    staged_games,
+    staged_streamers,
+    staged_streams_fct,
+)
 from snapmart.schemas import RAW_GAMES, RAW_STREAMS
 from snapmart.session import run_together, shared_root
 from snapmart.sources.raw import read_table
@@ -73,18 +84,23 @@ def run_outcomes(runs: DataFrame, files: DataFrame) -> DataFrame:
 def stage_runs(spark: SparkSession, zones: Zones, run_day_rows: DataFrame, days: list[str]) -> None:
     """Write the staged folders of every run, each from the rows that it could see."""
 
-    def visible(table: str) -> DataFrame:
-        rows = scan_raw(spark, zones, table, days)
-        return rows.join(run_day_rows, "snapshot_date").where(F.col("landed_at") <= F.col("executed_at"))
+    def visible(rows: DataFrame) -> DataFrame:
+        return rows.join(run_day_rows, "snapshot_date").where(F.col("landed_at") <= F.col("executed_at")).drop("landed_at", "executed_at")
 
     per = ["run_id"]
-    streams = observations(visible("raw_streams"), per=per)
-    staged = {
-        "games": staged_games(visible("raw_games"), per),
-        "streamers": staged_streamers(streams, per),
-        "streams_fct": staged_streams_fct(streams, per),
-    }
-    run_together(*(lambda t=t, rows=rows: write_partitions(rows, zones.staged_path(t), RUN_FOLDERS) for t, rows in staged.items()))
+    # Rows are shuffled before they meet their runs, so once each, however many runs see them.
+    rows = by_day(scan_raw(spark, zones, "raw_streams", days).select(*STREAM_COLUMNS, "landed_at"), "id")
+    streams = daily_observations(visible(rows), per).persist(StorageLevel.MEMORY_AND_DISK)
+    games = staged_games(visible(scan_raw(spark, zones, "raw_games", days)), per)
+
+    def write_streams() -> None:
+        write_partitions(staged_streams_fct(streams, per), zones.staged_path("streams_fct"), RUN_FOLDERS, rebalance=False)
+        write_partitions(staged_streamers(streams, per), zones.staged_path("streamers"), RUN_FOLDERS)
+
+    try:
+        run_together(write_streams, lambda: write_partitions(games, zones.staged_path("games"), RUN_FOLDERS))
+    finally:
+        streams.unpersist()
 
 
 def read_staged_runs(spark: SparkSession, zones: Zones, table: str) -> DataFrame:
