@@ -1,24 +1,39 @@
 """Comparing two tables row by row, repeats included, summed up per key.
 
-Both tables are dealt by key once. Equal rows then meet in one group, which
-counts them on each side, and the groups of a key tell whether it is missing
-or changed. Nulls equal nulls, text compares exactly and arrays by element.
+Both tables are dealt by key once, each row as its key and a digest of 128
+bits over all its columns, so that long texts aren't shuffled. Equal rows then
+meet in one group, which counts them on each side, and the groups of a key
+tell whether it is missing or changed. Nulls equal nulls, text compares
+exactly and arrays by element.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """128 bits over all columns. Hashes pass over nulls, so their places are hashed too, and arrays as JSON text."""
+    values = [F.to_json(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name) for f in rows.schema]
+    values += [F.col(c).isNull() for c in rows.columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second half"), *values).alias("b"))
 
 
 def compare_keys(stored: DataFrame, expected: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Per key: its ``day`` (text; the expected one if there is any), ``stored_rows``, ``expected_rows`` and ``differs``."""
-    columns = expected.columns
-    sides = stored.select(*columns, F.lit(1).alias("__stored"), F.lit(0).alias("__expected")).unionByName(
-        expected.select(*columns, F.lit(0).alias("__stored"), F.lit(1).alias("__expected"))
-    )
+    columns = [*keys, day, "__digest"]
+
+    def side(rows: DataFrame, is_stored: int) -> DataFrame:
+        rows = rows.select(*expected.columns)
+        return rows.withColumn("__digest", row_digest(rows)).select(
+            *columns, F.lit(is_stored).alias("__stored"), F.lit(1 - is_stored).alias("__expected")
+        )
+
+    sides = side(stored, 1).unionByName(side(expected, 0))
     counted = (
         sides.repartition(*keys)
         .groupBy(*columns)

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from snapmart.operators.reconcile import compare_keys
 from snapmart.plans.erasure import erase_from_folder
 from snapmart.plans.ingest import ingest_polls
 from snapmart.plans.staging import by_day, daily_observations
@@ -57,3 +58,14 @@ def test_a_sorted_backlog_is_landed_as_it_comes(spark):
     landed = spark.read.parquet(f"{root}/streams")
     # Each of the two tasks wrote its own rows.
     assert landed.count() == 100 and len(landed.inputFiles()) == 2
+
+
+def test_compared_rows_are_shuffled_without_their_texts(spark):
+    schema = "k string, day string, a string, b string, tags array<string>"
+    old = [("1", "d", "x", None, ["p", None]), ("2", "d", None, "x", []), ("3", "d", "x", "y", ["p", "q"]), ("4", "d", "x", "y", None)]
+    new = [("1", "d", None, "x", ["p", None]), ("2", "d", None, "x", [None]), ("3", "d", "x", "y", ["q", "p"]), ("4", "d", "x", "y", None)]
+    compared = compare_keys(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), ["k"], "day")
+    assert {r.k: r.differs for r in compared.collect()} == {"1": True, "2": True, "3": True, "4": False}
+    shuffled = compared._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)[1]
+    columns = next(line for line in shuffled.splitlines() if "Project [" in line)
+    assert not re.search(r"[\[ ]tags#\d+[,\]]", columns)
