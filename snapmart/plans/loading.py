@@ -9,7 +9,9 @@ the partitions of exactly the loaded days.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ DIMENSIONS = {
 }
 DIMENSION_SCHEMAS = {"games_dim": GAMES_DIM, "streamers_dim": STREAMERS_DIM}
 
+# Most scans that a load of many days is read in.
+SCANS = 30
+
 APPEND = "append"
 REPLACE = "replace"
 
@@ -101,6 +106,18 @@ def refold_dimension_days(spark: SparkSession, zones: Zones, warehouse: Warehous
     warehouse.upsert(dimension, update, DIMENSIONS[dimension][1], newer_by="last_updated_date", unique=True)
 
 
+def staged_day_by_day(spark: SparkSession, zones: Zones, table: str, days: Sequence[str]) -> DataFrame:
+    """Staged days, a few of them to a scan.
+
+    Spark sizes the tasks of a scan by its files, so each task has a small part
+    of a large day, and sorts little when it writes by day.
+    """
+    staged, wanted = read_staged(spark, zones, table), sorted(set(days))
+    at_once = math.ceil(len(wanted) / SCANS) or 1
+    parts = [staged.where(F.col("snapshot_date").isin(wanted[i : i + at_once])) for i in range(0, len(wanted), at_once)]
+    return reduce(DataFrame.unionAll, parts) if parts else staged.limit(0)
+
+
 def load_fact_days(
     spark: SparkSession,
     zones: Zones,
@@ -111,7 +128,7 @@ def load_fact_days(
     table: str = "streams_fct",
 ) -> None:
     """Retype staged fact days and load them: append, or replace those days."""
-    rows = retype_fact(read_staged(spark, zones, "streams_fct", days))
+    rows = retype_fact(staged_day_by_day(spark, zones, "streams_fct", days))
     if mode == APPEND:
         warehouse.append(table, rows)
     elif mode == REPLACE:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from snapmart.operators.reconcile import compare_keys
 from snapmart.plans.erasure import erase_from_folder
 from snapmart.plans.ingest import ingest_polls
-from snapmart.plans.staging import by_day, daily_observations
+from snapmart.plans.loading import staged_day_by_day
+from snapmart.plans.staging import STAGED_STREAMS_FCT, Zones, by_day, daily_observations
 from snapmart.schemas import RAW_STREAMS
 from snapmart.session import new_run_folder
 from snapmart.sources.sinks import write_partitions
@@ -60,6 +61,16 @@ def test_a_sorted_backlog_is_landed_as_it_comes(spark):
     assert landed.count() == 100 and len(landed.inputFiles()) == 2
 
 
+def test_a_load_reads_each_day_in_tasks_of_its_own(spark):
+    zones = Zones("", "", new_run_folder(spark, "test_load"))
+    days = [f"202602{d:02d}" for d in range(1, 5)]
+    rows = made_up_polls(spark).withColumnsRenamed({"id": "stream_id"}).withColumn("snapshot_date", F.substring("snapshot_datetime", 1, 8))
+    write_partitions(rows.select(*STAGED_STREAMS_FCT.names), zones.staged_path("streams_fct"), ["snapshot_date"])
+    staged = staged_day_by_day(spark, zones, "streams_fct", days[:3])
+    per_task = staged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("snapshot_date").alias("days"))
+    assert staged.count() == 150 and per_task.agg(F.max("days")).first()[0] == 1
+
+
 def test_compared_rows_are_shuffled_without_their_texts(spark):
     schema = "k string, day string, a string, b string, tags array<string>"
     old = [("1", "d", "x", None, ["p", None]), ("2", "d", None, "x", []), ("3", "d", "x", "y", ["p", "q"]), ("4", "d", "x", "y", None)]
