@@ -17,6 +17,7 @@ replaces only that day's partitions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,8 @@ from snapmart.sources.raw import read_table, scan_by_date
 from snapmart.sources.sinks import write_daily_partition
 
 OBSERVATION_KEY = ("id", "snapshot_datetime")
+# Rows of streams that a task sorts at once, in about 250 MB of memory.
+ROWS_PER_TASK = 500_000
 
 
 # --- pure transforms -------------------------------------------------------
@@ -50,6 +53,15 @@ def with_snapshot_date(df: DataFrame, stamp: str = "snapshot_datetime") -> DataF
     return df.withColumn("snapshot_date", snapshot_date_of(stamp))
 
 
+def enough_tasks(rows: DataFrame) -> list[int]:
+    """The number of tasks to deal ``rows`` to, for ``repartition``; none if the session's own number will do.
+
+    A task then has no more rows in a large table than in a small one.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
     """Raw streams without repeats: one row per (id, stamp), the earliest arrival.
 
@@ -60,7 +72,7 @@ def observations(raw_streams: DataFrame, cluster_by: Sequence[str] = (), per: Se
     partitioning instead of shuffling again.
     """
     if cluster_by:
-        raw_streams = raw_streams.repartition(*cluster_by)
+        raw_streams = raw_streams.repartition(*enough_tasks(raw_streams), *cluster_by)
     return keep_first(raw_streams, [*per, *OBSERVATION_KEY])
 
 

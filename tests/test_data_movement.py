@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.reconcile import compare_keys
 from snapmart.plans.erasure import erase_from_folder
+from snapmart.plans import staging
 from snapmart.plans.ingest import ingest_polls
 from snapmart.plans.loading import staged_day_by_day
 from snapmart.plans.staging import STAGED_STREAMS_FCT, Zones, by_day, daily_observations
@@ -37,6 +38,12 @@ def test_one_shuffle_serves_repeats_and_day_folders(spark):
     assert seen.count() == 200 and seen.agg(F.max("_seq")).first()[0] == 199
 
 
+def test_a_large_table_is_dealt_to_more_tasks(spark, monkeypatch):
+    polls = made_up_polls(spark)
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 20)
+    assert staging.observations(polls, cluster_by=["id"]).rdd.getNumPartitions() == 11
+
+
 def test_erasing_rewrites_folders_without_a_copy(spark):
     root = new_run_folder(spark, "test_erasing")
     rows = made_up_polls(spark).select("user_id", "_seq", F.substring("snapshot_datetime", 1, 8).alias("snapshot_date"))
