@@ -75,25 +75,28 @@ def game_viewership(raw_streams: DataFrame, *, deduplicated: bool = False) -> Da
     the total divided by all polls of the day, including polls where the
     category was not live.
 
-    One deduplication feeds one ``GROUPING SETS`` aggregation: per poll (for
-    totals and the peak), per broadcast and per streamer (for the distinct
-    counts) within each day and category. Both levels are partial
-    aggregations, so the hot category is spread over polls, broadcasts and
-    streamers before any shuffle.
+    Rows are clustered by broadcast once, for the deduplication and to mark
+    each broadcast's first row in a day and category. One ``GROUPING SETS``
+    aggregation then works per poll (for totals, the peak and the broadcasts)
+    and per streamer (for the distinct count) within each day and category.
+    Both levels are partial aggregations, so the hot category is spread over
+    polls and streamers before any shuffle.
     """
     keys = ["snapshot_date", "game_id"]
-    per_poll, per_stream, per_user = 3, 5, 6  # grouping_id of each set over (day, game, stamp, id, user)
+    per_poll, per_user = 1, 2  # grouping_id of each set over (day, game, stamp, user)
+    in_order = Window.partitionBy("id", *keys).orderBy("snapshot_datetime")
     sets = (
-        _daily(_obs(raw_streams, deduplicated))
+        _daily(_obs(raw_streams, deduplicated, ["id"]))
+        .withColumn("first_row", (F.row_number().over(in_order) == 1) & F.col("id").isNotNull())
         .groupingSets(
-            [keys + ["snapshot_datetime"], keys + ["id"], keys + ["user_id"]],
+            [keys + ["snapshot_datetime"], keys + ["user_id"]],
             *keys,
             "snapshot_datetime",
-            "id",
             "user_id",
         )
         .agg(
             F.count(F.lit(1)).alias("n"),
+            F.count_if("first_row").alias("streams"),
             F.sum("viewer_count").alias("viewers"),
             F.grouping_id().alias("gid"),
         )
@@ -101,7 +104,7 @@ def game_viewership(raw_streams: DataFrame, *, deduplicated: bool = False) -> Da
     gid = F.col("gid")
     summary = sets.groupBy(*keys).agg(
         F.sum(F.when(gid == per_poll, F.col("n"))).alias("observations"),
-        F.count(F.when((gid == per_stream) & F.col("id").isNotNull(), F.lit(1))).alias("streams"),
+        F.sum(F.when(gid == per_poll, F.col("streams"))).alias("streams"),
         F.count(F.when((gid == per_user) & F.col("user_id").isNotNull(), F.lit(1))).alias("streamers"),
         F.sum(F.when(gid == per_poll, F.col("viewers"))).alias("total_viewers"),
         F.max(F.when(gid == per_poll, F.col("viewers"))).alias("peak_viewers"),

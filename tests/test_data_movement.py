@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.reconcile import compare_keys
 from snapmart.plans.erasure import erase_from_folder
 from snapmart.plans import staging
+from snapmart.plans.analytics import game_viewership
 from snapmart.plans.ingest import ingest_polls
 from snapmart.plans.loading import staged_day_by_day
 from snapmart.plans.staging import STAGED_STREAMS_FCT, Zones, by_day, daily_observations
@@ -44,6 +45,13 @@ def test_a_large_table_is_dealt_to_more_tasks(spark, monkeypatch):
     assert staging.observations(polls, cluster_by=["id"]).rdd.getNumPartitions() == 11
 
 
+def test_viewership_sends_no_row_per_broadcast_to_its_totals(spark):
+    report = game_viewership(made_up_polls(spark))
+    assert {(r.observations, r.streams, r.streamers) for r in report.collect()} == {(50, 50, 7)}
+    expand = re.search(r"Expand \[(.*)", report._jdf.queryExecution().optimizedPlan().toString()).group(1)
+    assert not re.search(r"\bid#", expand)
+
+
 def test_erasing_rewrites_folders_without_a_copy(spark):
     root = new_run_folder(spark, "test_erasing")
     rows = made_up_polls(spark).select("user_id", "_seq", F.substring("snapshot_datetime", 1, 8).alias("snapshot_date"))
