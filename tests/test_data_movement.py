@@ -42,6 +42,7 @@ def test_one_shuffle_serves_repeats_and_day_folders(spark):
 def test_a_large_table_is_dealt_to_more_tasks(spark, monkeypatch):
     polls = made_up_polls(spark)
     monkeypatch.setattr(staging, "ROWS_PER_TASK", 20)
+    assert by_day(polls, "id").rdd.getNumPartitions() == 11
     assert staging.observations(polls, cluster_by=["id"]).rdd.getNumPartitions() == 11
 
 
