@@ -46,15 +46,19 @@ def _fail_unless(ok: Column, value: Column, message: Column) -> Column:
     return F.when(ok, value).otherwise(F.raise_error(message))
 
 
+def _value_or_fail(value: Column, may_be_null: Column, message: Column) -> Column:
+    """``value``, computed once; a null fails the query unless ``may_be_null``."""
+    return F.coalesce(value, F.when(~may_be_null, F.raise_error(message)))
+
+
 def stamp_to_wallclock(stamp: Column | str) -> Column:
     """Strictly parse a stamp into its UTC wall clock as ``timestamp_ntz``.
 
     Null stays null; any text not exactly of the stamp form fails the query.
     """
     s = _col(stamp)
-    parsed = F.to_timestamp_ntz(s, F.lit(STAMP_PATTERN))
-    ok = s.isNull() | (s.rlike(STAMP_REGEX) & parsed.isNotNull())
-    return _fail_unless(ok, parsed, F.concat(F.lit("malformed snapshot stamp: "), s))
+    parsed = F.when(s.rlike(STAMP_REGEX), F.to_timestamp_ntz(s, F.lit(STAMP_PATTERN)))
+    return _value_or_fail(parsed, s.isNull(), F.concat(F.lit("malformed snapshot stamp: "), s))
 
 
 def stamp_to_instant(stamp: Column | str) -> Column:
@@ -112,6 +116,8 @@ def date_key_to_long(day: Column | str) -> Column:
 _ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
 _ISO_EXTENDED = rf"\A([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})T([0-9]{{2}}):([0-9]{{2}})(?::([0-9]{{2}}(?:[.,][0-9]+)?))?{_ISO_ZONE}\z"
 _ISO_BASIC = rf"\A([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})T([0-9]{{2}})([0-9]{{2}})([0-9]{{2}}(?:[.,][0-9]+)?)?{_ISO_ZONE}\z"
+# The usual form, whose first 19 characters are the wall clock.
+_ISO_USUAL = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -121,7 +127,8 @@ def _started_wallclock(t: Column) -> Column:
     # A time without seconds leaves an open colon.
     plain = F.regexp_replace(F.regexp_replace(plain, r":\z", ":00"), ",", ".")
     iso = t.rlike(_ISO_EXTENDED) | t.rlike(_ISO_BASIC) | t.rlike(_ISO_DATE)
-    return F.when(iso, plain.try_cast("timestamp_ntz"))
+    usual = F.substring(t, 1, 19).try_cast("timestamp_ntz")
+    return F.when(t.rlike(_ISO_USUAL), usual).when(iso, plain.try_cast("timestamp_ntz"))
 
 
 def is_started_at(text: Column | str) -> Column:
@@ -137,7 +144,7 @@ def parse_started_at(text: Column | str) -> Column:
     text and null give null, and any other unparsable text fails the query.
     """
     t = _col(text)
-    return _fail_unless(is_started_at(t), _started_wallclock(t), F.concat(F.lit("unparsable started_at: "), t))
+    return _value_or_fail(_started_wallclock(t), t.isNull() | (t == F.lit("")), F.concat(F.lit("unparsable started_at: "), t))
 
 
 def file_date_of(source_file: Column | str) -> Column:

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from snapmart.functions.stamps import parse_started_at
 from snapmart.operators.reconcile import compare_keys
 from snapmart.plans.erasure import erase_from_folder
 from snapmart.plans import staging
@@ -87,6 +88,13 @@ def test_a_load_reads_each_day_in_tasks_of_its_own(spark):
     assert staged.count() == 150 and per_task.agg(F.max("days")).first()[0] == 1
 
 
+def test_a_start_text_is_parsed_once(spark):
+    texts = spark.createDataFrame([("2026-02-01T10:20:30Z",), ("20260201T102030+0100",), ("",), (None,)], "t string")
+    parsed = texts.select(parse_started_at("t").cast("string").alias("at"))
+    assert [r["at"] for r in parsed.collect()] == ["2026-02-01 10:20:30"] * 2 + [None] * 2
+    assert parsed._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 4
+
+
 def test_compared_rows_are_shuffled_without_their_texts(spark):
     schema = "k string, day string, a string, b string, tags array<string>"
     old = [("1", "d", "x", None, ["p", None]), ("2", "d", None, "x", []), ("3", "d", "x", "y", ["p", "q"]), ("4", "d", "x", "y", None)]
