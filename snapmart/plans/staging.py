@@ -84,7 +84,9 @@ def by_day(rows: DataFrame, key: str) -> DataFrame:
     split, and tasks have the same size.
     """
     rows = rows if "snapshot_date" in rows.columns else with_snapshot_date(rows)
-    return rows.repartitionByRange(*enough_tasks(rows), "snapshot_date", key)
+    tasks = enough_tasks(rows)
+    # Polls of one broadcast repeat its texts; side by side, they take far less room in the shuffle.
+    return rows.sortWithinPartitions(key).repartitionByRange(*tasks, "snapshot_date", key)
 
 
 def daily_observations(raw_streams: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -40,6 +40,11 @@ def test_one_shuffle_serves_repeats_and_day_folders(spark):
     assert seen.count() == 200 and seen.agg(F.max("_seq")).first()[0] == 199
 
 
+def test_polls_of_a_broadcast_are_shuffled_side_by_side(spark):
+    plan = by_day(made_up_polls(spark), "id")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange rangepartitioning.*\n\W*Sort \[id#", plan)
+
+
 def test_a_large_table_is_dealt_to_more_tasks(spark, monkeypatch):
     polls = made_up_polls(spark)
     monkeypatch.setattr(staging, "ROWS_PER_TASK", 20)
