@@ -64,7 +64,7 @@ def write_daily_partition(
     first, nulls last.
     """
     order = [F.col("snapshot_datetime").desc_nulls_last()] if newest_first else []
-    write_partitions(df, path, [day_col], order, rebalance=several_days)
+    write_partitions(df, path, [day_col], order, rebalance=several_days, compression="zstd")
 
 
 def land_snapshot(df: DataFrame, path: str, *, rebalance: bool = True) -> None:

@@ -137,7 +137,7 @@ class Warehouse:
             location = f"{self.root}/{table}"
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({parts}) LOCATION '{location}'"
+                f"OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd') PARTITIONED BY ({parts}) LOCATION '{location}'"
             )
         if rows is not None:
             # Rows of a day come together, so that each day gets few files.

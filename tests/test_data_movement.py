@@ -14,8 +14,9 @@ from snapmart.plans.ingest import ingest_polls
 from snapmart.plans.loading import staged_day_by_day
 from snapmart.plans.staging import STAGED_STREAMS_FCT, Zones, by_day, daily_observations
 from snapmart.schemas import RAW_STREAMS
-from snapmart.session import new_run_folder
-from snapmart.sources.sinks import write_partitions
+from snapmart.session import new_database_name, new_run_folder
+from snapmart.sources.sinks import write_daily_partition, write_partitions
+from snapmart.sources.warehouse import Warehouse
 
 
 def made_up_polls(spark, polls=4, rows=50):
@@ -93,6 +94,18 @@ def test_a_load_reads_each_day_in_tasks_of_its_own(spark):
     assert staged.count() == 150 and per_task.agg(F.max("days")).first()[0] == 1
 
 
+def test_staged_and_loaded_days_are_compressed_well(spark):
+    root = new_run_folder(spark, "test_compressed")
+    rows = spark.range(4).select("id", (F.col("id") % 2).alias("snapshot_date"))
+    write_daily_partition(rows, f"{root}/staged")
+    warehouse = Warehouse(spark, f"{root}/warehouse", new_database_name("test_compressed"))
+    warehouse.create_fact("fact", rows.schema, ["snapshot_date"], rows)
+    warehouse.replace_partitions("fact", rows.where("snapshot_date = 1"))
+    files = [*spark.read.parquet(f"{root}/staged").inputFiles(), *warehouse.read("fact").inputFiles()]
+    assert len(files) >= 4 and all(f.endswith(".zstd.parquet") for f in files)
+    assert warehouse.read("fact").count() == 4
+
+
 def test_a_start_text_is_parsed_once(spark):
     texts = spark.createDataFrame([("2026-02-01T10:20:30Z",), ("20260201T102030+0100",), ("",), (None,)], "t string")
     parsed = texts.select(parse_started_at("t").cast("string").alias("at"))
