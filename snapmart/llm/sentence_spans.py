@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snapmart.llm.common import bytes_of, map_rows, row_key, settled
+from snapmart.llm.common import bytes_of, map_rows, row_key
 from snapmart.llm.line_runs import later_copies, with_marks
+from snapmart.session import new_run_folder
 
 LEAST_SENTENCES = 2
 LEAST_WORDS = 20
 MOST_WORDS = 25
 NEIGHBOURS = 2
+# Bits of a hash that tell whether a run may repeat; fewer take less room, but let more runs through to the exact step.
+SHORT_HASH = (1 << 40) - 1
 
 SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t\v\f\r]+|\n")
 
@@ -94,6 +97,13 @@ def signed(digest: int) -> int:
     return digest - (digest >> 63 << 64)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared checkpoint folder, in columns: hashes take half the room of a checkpoint."""
+    path = new_run_folder(df.sparkSession, "sentences")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def hashed_sentences(docs: DataFrame) -> DataFrame:
     """``key``, ``doc_id`` and ``ids`` of the sentences: a hash whose last five bits are the number of words."""
 
@@ -112,10 +122,11 @@ def hashed_sentences(docs: DataFrame) -> DataFrame:
 def sentence_runs(hashed: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
     """``number``, ``key``, ``doc_id`` and, in lists, ``name`` (a hash), ``start`` and ``lines`` (sentences) of a document's shortest runs.
 
-    Without a column ``repeated``, of those that hold no shorter one. With it
-    (starts of such runs), of all that hold one of these.
+    Without a column ``repeated``, of those that hold no shorter one, by short
+    hashes. With it (starts of such runs), of all that hold one of these.
     """
     known = "repeated" in hashed.columns
+    name_of = signed if known else SHORT_HASH.__and__
 
     def start():
         def each(number: int, key: int, doc_id: int, ids: list[int], repeated: list[int] | None = None):
@@ -127,7 +138,7 @@ def sentence_runs(hashed: DataFrame, least_sentences: int, least_words: int) ->
                 runs = {run for run in begin | finish if run[0] in starts or run[1] in ends}
             if runs:
                 data = array("q", ids).tobytes()
-                found = [(signed(xxh64_intdigest(data[8 * first : 8 * end])), first, end - first) for first, end in sorted(runs)]
+                found = [(name_of(xxh64_intdigest(data[8 * first : 8 * end])), first, end - first) for first, end in sorted(runs)]
                 yield number, key, doc_id, *map(list, zip(*found))
 
         return each
@@ -144,14 +155,14 @@ def repeated_runs(docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least
     only hashed around those that repeat.
     """
     # Numbers of documents are shorter than their keys; written with the rows, they stay the same.
-    hashed = settled(hashed_sentences(docs).withColumn("number", F.monotonically_increasing_id()))
+    hashed = written(hashed_sentences(docs).withColumn("number", F.monotonically_increasing_id()))
     inner = sentence_runs(hashed, least_sentences, least_words)
     counts = inner.select(F.explode("name").alias("name")).groupBy("name").agg(F.count("*").alias("n"))
     # Written first, so that Spark can split the join's tasks at a run that many documents share.
-    names = settled(counts.filter("n > 1").select("name"))
+    names = written(counts.filter("n > 1").select("name"))
     places = inner.select("number", F.inline(F.arrays_zip("name", "start"))).join(names, "name")
     starts = places.groupBy("number").agg(F.collect_set("start").alias("repeated"))
-    around = settled(sentence_runs(hashed.join(starts, "number"), least_sentences, least_words))
+    around = written(sentence_runs(hashed.join(starts, "number"), least_sentences, least_words))
     return around.select("key", "doc_id", F.inline(F.arrays_zip("name", "start", "lines")))
 
 

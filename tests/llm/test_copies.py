@@ -59,6 +59,18 @@ def test_sentence_spans(make_docs):
     assert got[0] == texts[0] and got[1] == "Another. Rest." and got[2] == "" and got[3] is None and got[4] == ""
 
 
+def test_equal_short_hashes_cut_nothing_more(make_docs, monkeypatch):
+    passage = "one two three four five six seven eight nine ten. " * 2 + "and eleven more. "
+    other = "red green blue white black grey pink brown gold teal. " + "he she it we you they who what that this. "
+    docs = make_docs([passage + "first.", other + "second.", passage + "third."])
+    runs = lambda: sorted(map(tuple, sentence_spans.repeated_runs(docs).collect()))
+    texts = lambda: {r.doc_id: r.text for r in sentence_spans.sentence_report(docs).collect()}
+    n_runs, expected = len(runs()), texts()
+    monkeypatch.setattr(sentence_spans, "SHORT_HASH", 0)
+    assert len(runs()) > n_runs and texts() == expected
+    assert expected[1].endswith("second.") and expected[2] == "third."
+
+
 def test_passages_inside_long_sentences(make_docs):
     # Made-up words; the number of words before the passage differs.
     passage = " ".join(f"shared{i * i}" for i in range(50))
